@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TINY = 1e-300
 _EPS = 3e-16
@@ -100,13 +101,13 @@ def normal_two_sided(z) -> np.ndarray:
     return out
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_pvalue_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(student_t_two_sided(t.to_numpy(dtype=float, na_value=np.nan),
                                          dof.to_numpy(dtype=float, na_value=np.nan)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _normal_pvalue_udf(z: pd.Series) -> pd.Series:
     return pd.Series(normal_two_sided(z.to_numpy(dtype=float, na_value=np.nan)))
 
