@@ -137,12 +137,12 @@ def alerts_latest(feed: DataFrame, as_of) -> DataFrame:
     return alert_run(feed, as_of).alerts
 
 
-def alerts_backtest(feed: DataFrame, as_of, n: int = PREVIOUS_SLOTS, a: float = WIDTH,
-                    smooth: int = SMOOTH) -> DataFrame:
-    """Every slot before the one containing ``as_of``, judged only from slots up to it: the
-    smoothing uses the current and earlier rows (the centred mean's look-ahead would leak)."""
-    end = slot_floor(as_of)
-    series = _quartiles(to_long(slot_aggregate(feed.filter(F.col("time") < F.lit(end)))), n, a)
+def judge_trailing(slots: DataFrame, n: int = PREVIOUS_SLOTS, a: float = WIDTH,
+                   smooth: int = SMOOTH) -> DataFrame:
+    """Judge every slot of a slot-metrics frame only from slots up to it: quartiles of the
+    ``n`` previous slots, bounds smoothed over the current and ``smooth // 2`` earlier rows
+    (the centred mean's look-ahead would leak later slots into the decision)."""
+    series = _quartiles(to_long(slots), n, a)
     trailing = Window.partitionBy("metric").orderBy("ts").rowsBetween(-(smooth // 2), 0)
     out = series.select("metric", "ts", "value",
                         F.avg("up_raw").over(trailing).alias("up"),
@@ -150,6 +150,13 @@ def alerts_backtest(feed: DataFrame, as_of, n: int = PREVIOUS_SLOTS, a: float =
     return out.withColumn("is_alert", is_outside())
 
 
+def alerts_backtest(feed: DataFrame, as_of, n: int = PREVIOUS_SLOTS, a: float = WIDTH,
+                    smooth: int = SMOOTH) -> DataFrame:
+    """Every slot before the one containing ``as_of``, judged as each past run would have."""
+    end = slot_floor(as_of)
+    return judge_trailing(slot_aggregate(feed.filter(F.col("time") < F.lit(end))), n, a, smooth)
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_slot_metrics(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
