@@ -405,3 +405,7 @@ SELECT DATE '2024-06-09', 'os', os, sum(likes), sum(views), sum(users_sent), sum
        sum(users_received), sum(messages_received)
 FROM c WHERE os IS NOT NULL GROUP BY os
 """
+
+# The mart of every day with feed or message rows (backfill over the whole span, and the
+# incremental mart once every file has been consumed).
+DAILY_MART_BACKFILL_SQL = DAILY_MART_SQL.replace("WHERE CAST(time AS DATE) = DATE '2024-06-09'", "")

@@ -119,3 +119,18 @@ def late_row_counts(late: DataFrame) -> DataFrame:
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+# DuckDB statement of the final closed-slot table: every slot ending at or before the latest
+# time minus the 49-hour delay.
+STREAM_SLOT_METRICS_SQL = """
+SELECT time_bucket(INTERVAL 15 MINUTE, CAST(time AS TIMESTAMP)) AS ts,
+       count(DISTINCT user_id) AS users_feed,
+       count(*) FILTER (WHERE action = 'view') AS views,
+       count(*) FILTER (WHERE action = 'like') AS likes,
+       CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
+FROM feed_actions
+GROUP BY 1
+HAVING time_bucket(INTERVAL 15 MINUTE, CAST(time AS TIMESTAMP)) + INTERVAL 15 MINUTE
+       <= (SELECT max(CAST(time AS TIMESTAMP)) FROM feed_actions) - INTERVAL 49 HOUR
+"""

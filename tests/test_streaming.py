@@ -2,20 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.plans import anomaly, mart, quality
-from pulseboard.streaming import jobs
+from pulseboard.streaming import jobs, slots
 from tests.compare import assert_same, duck, rows_of_duck
 
-LAST_SLOT_SQL = """
-SELECT time_bucket(INTERVAL 15 MINUTE, CAST(time AS TIMESTAMP)) AS ts,
-       count(DISTINCT user_id) AS users_feed,
-       count(*) FILTER (WHERE action = 'view') AS views,
-       count(*) FILTER (WHERE action = 'like') AS likes,
-       CAST(count(*) FILTER (WHERE action = 'like') AS DOUBLE) / nullif(count(*) FILTER (WHERE action = 'view'), 0) AS ctr
-FROM feed_actions
-GROUP BY 1
-HAVING time_bucket(INTERVAL 15 MINUTE, CAST(time AS TIMESTAMP)) + INTERVAL 15 MINUTE
-       <= (SELECT max(CAST(time AS TIMESTAMP)) FROM feed_actions) - INTERVAL 49 HOUR
-"""
+LAST_SLOT_SQL = slots.STREAM_SLOT_METRICS_SQL
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +59,7 @@ def test_incremental_mart_equals_backfill(spark, sf_dir, tmp_path):
     back = mart.run_daily_mart_backfill(spark, sf_dir, str(tmp_path / "b"))
     assert inc.count() == back.count()
     assert inc.exceptAll(back).count() == 0
+    assert_same(back, duck(sf_dir), mart.DAILY_MART_BACKFILL_SQL)
 
 
 def test_daily_run(spark, sf_dir, tmp_path):
