@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.stats import normal_pvalue
+from pulseboard.session import materialize
 
 DEFAULT_RANGES = 64
 
@@ -49,7 +50,7 @@ def with_b_below(counts: DataFrame, ranges: int = DEFAULT_RANGES) -> DataFrame:
 
 def rank_sums(df: DataFrame, value: str, arm: str, a, b, ranges: int = DEFAULT_RANGES) -> DataFrame:
     """One row: n_a, n_b, pairs won by a (strict), tied pairs, tie term sum(t^3 - t)."""
-    c = with_b_below(value_counts(df, value, arm, a, b), ranges)
+    c = with_b_below(materialize(value_counts(df, value, arm, a, b)), ranges)
     t = (F.col("a_n") + F.col("b_n")).cast("double")
     return c.agg(
         F.coalesce(F.sum("a_n"), F.lit(0)).alias("n_a"),

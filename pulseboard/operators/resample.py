@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.hashing import hash_uniform
+from pulseboard.session import materialize
 
 # Largest pool broadcast to the draws; larger pools are joined by a shuffle on (arm, index).
 BROADCAST_POOL_ROWS = 2_000_000
@@ -108,7 +109,7 @@ def sample_with_replacement(pool: DataFrame, arm: str, key: str, arms: list, ite
     here) is below ``BROADCAST_POOL_ROWS``; otherwise the join shuffles on (arm, idx).
     """
     spark = pool.sparkSession
-    pool = pool.filter(F.col(arm).isin(*arms))
+    pool = materialize(pool.filter(F.col(arm).isin(*arms)))
     sizes = pool_sizes(pool, arm)
     indexed = dense_index(pool, arm, key)
     d = draws(spark, sizes, list(arms), iterations, k, seed, arm)

@@ -1,11 +1,13 @@
 """Cohort jobs: daily retention, weekly new / retained / gone audience, retention by
 acquisition source, ad-campaign quality and the contribution of segments to a DAU change.
 
-Pattern used throughout: first reduce events to one row per (user, day) or (user, week) with
-map-side partial aggregation, then one window partitioned by ``user_id`` over those rows.
-A user - even one holding a third of all events - contributes at most one row per day or
-week, so no window partition grows with event volume, and no self-join is needed to find a
-user's first day or previous week.
+Retention and the weekly audience need, per user, the set of active days or weeks. It is
+built with one aggregation by ``user_id`` (map-side partial ``collect_set``, so a user holding
+a third of all events is reduced in every task before the shuffle); the set is bounded by
+the number of days in the history, not by event volume. Statuses and cohort cells are then
+generated from the sorted set and counted by a second, tiny aggregation - one shuffle of
+per-user data in total, no self-join. Jobs that need per-day measures per user first reduce
+to one row per (user, day) and use a window partitioned by ``user_id``.
 """
 
 from __future__ import annotations
@@ -25,17 +27,17 @@ NEW, RETAINED, GONE = "new", "retained", "gone"
 
 
 def active_days(feed: DataFrame) -> DataFrame:
-    """Distinct (user_id, date) of feed activity, with the user's first date over all rows."""
-    per_day = feed.select("user_id", utc_date("time").alias("date")).distinct()
-    by_user = Window.partitionBy("user_id")
-    return per_day.withColumn("start_date", F.min("date").over(by_user))
+    """Per user: the sorted set of UTC dates with feed activity and the first of them."""
+    per_user = feed.groupBy("user_id").agg(F.array_sort(F.collect_set(utc_date("time"))).alias("dates"))
+    return per_user.withColumn("start_date", F.element_at("dates", 1))
 
 
 def retention_matrix(feed: DataFrame, as_of, days: int = 20) -> DataFrame:
     """Active users per (start_date, date) for cohorts starting on or after today - ``days``."""
     first_cohort = today(as_of) - dt.timedelta(days=days)
-    act = active_days(feed).filter(F.col("start_date") >= F.lit(first_cohort))
-    return act.groupBy("start_date", "date").agg(F.count("*").alias("active_users"))
+    users = active_days(feed).filter(F.col("start_date") >= F.lit(first_cohort))
+    cells = users.select("start_date", F.explode("dates").alias("date"))
+    return cells.groupBy("start_date", "date").agg(F.count("*").alias("active_users"))
 
 
 def retention(feed: DataFrame, as_of, days: int = 20) -> DataFrame:
@@ -71,19 +73,20 @@ def retention_chart(feed: DataFrame, as_of, limit: int = 1000) -> DataFrame:
 
 
 def weekly_statuses(feed: DataFrame) -> DataFrame:
-    """Per (user, active week): the user's status in that week, and a 'gone' row for the week
-    after an active week in which the user is not active."""
-    weeks = feed.select("user_id", week_start(utc_date("time")).alias("week")).distinct()
-    w = Window.partitionBy("user_id").orderBy("week")
-    marked = (weeks.withColumn("prev", F.lag("week").over(w))
-                   .withColumn("next", F.lead("week").over(w)))
-    here = marked.select(
-        F.col("week").alias("this_week"),
-        F.when(F.col("prev") == F.date_sub("week", 7), F.lit(RETAINED)).otherwise(F.lit(NEW)).alias("status"),
-        "user_id")
-    gone = (marked.filter(F.col("next").isNull() | (F.col("next") != F.date_add("week", 7)))
-                  .select(F.date_add("week", 7).alias("this_week"), F.lit(GONE).alias("status"), "user_id"))
-    return here.unionByName(gone)
+    """Per (user, active week): the user's status that week ('retained' when also active the
+    week before, else 'new'), plus a 'gone' row for the week after an active week in which the
+    user is not active. Generated from each user's sorted set of active weeks."""
+    per_user = feed.groupBy("user_id").agg(
+        F.array_sort(F.collect_set(week_start(utc_date("time")))).alias("ws"))
+    events = F.expr("""
+        flatten(transform(ws, (w, i) -> array_compact(array(
+            named_struct('this_week', w,
+                         'status', IF(coalesce(IF(i > 0, ws[i - 1], NULL) = date_sub(w, 7), false),
+                                      'retained', 'new')),
+            IF(coalesce(IF(i < size(ws) - 1, ws[i + 1], NULL) = date_add(w, 7), false),
+               NULL, named_struct('this_week', date_add(w, 7), 'status', 'gone'))))))""")
+    return per_user.select("user_id", F.explode(events).alias("e")).select(
+        "e.this_week", "e.status", "user_id")
 
 
 def weekly_audience(feed: DataFrame, as_of) -> DataFrame:

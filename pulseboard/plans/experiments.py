@@ -21,6 +21,7 @@ from pulseboard.operators.histogram import bounded_histogram, fixed_width_histog
 from pulseboard.operators.quantiles import approx_quantile, exact_quantile
 from pulseboard.operators.welch import arm_moments, welch_test, with_welch
 from pulseboard.plans.defaults import AA_ARMS, AA_DAYS, AB_ARMS, AB_DAYS, ALL_ARMS, SEED
+from pulseboard.session import materialize
 from pulseboard.sources.tables import load
 
 WELCH_COLUMNS = ["arm_a", "arm_b", "n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
@@ -207,12 +208,12 @@ def prob_superiority_mc(uc: DataFrame, a, b, draws: int = 10000, seed: int = SEE
 
 def ab_report(uc: DataFrame, a, b, seed: int = SEED, n_boot: int = 2000) -> DataFrame:
     """The two arms compared by several methods side by side: one row per method."""
-    ab = uc.filter(F.col("exp_group").isin(a, b))
+    ab = materialize(uc.filter(F.col("exp_group").isin(a, b)))
     plain = tests_on(ab, "ctr", a, b)
     buckets = tests_on(ctr_buckets(ab), "bucket_ctr", a, b, prefix="bucket_")
-    lin = welch_test(linearized_likes(uc, a, b), "linearized_likes", "exp_group", a, b).select(
+    lin = welch_test(linearized_likes(ab, a, b), "linearized_likes", "exp_group", a, b).select(
         F.lit("linearized_welch").alias("method"), "arm_a", "arm_b", F.col("t").alias("statistic"), "p_value")
-    boot = bootstrap_diff(poisson_bootstrap(uc, a, b, n_boot, seed), a, b).select(
+    boot = bootstrap_diff(poisson_bootstrap(ab, a, b, n_boot, seed), a, b).select(
         F.lit("poisson_bootstrap").alias("method"), "arm_a", "arm_b", F.col("mean_diff").alias("statistic"),
         (F.lit(2.0) * F.least(F.col("share_below_zero"), F.lit(1.0) - F.col("share_below_zero"))).alias("p_value"))
     cols = ["method", "arm_a", "arm_b", "statistic", "p_value"]

@@ -65,6 +65,18 @@ def shared_dir(spark: SparkSession) -> str:
     return conf_dir.rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a frame reading it.
+
+    Used for intermediate results read by several branches of a job (a per-user table that
+    feeds several tests, distinct-value counts that are sampled for split points and then
+    joined): they are computed once, and their lineage is cut, so a lost executor re-reads
+    the checkpoint instead of recomputing from the event scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/pulseboard/{name}/{uuid.uuid4().hex}"
