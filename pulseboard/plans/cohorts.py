@@ -178,18 +178,18 @@ def campaign_quality(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
                 F.sum(F.when(offset <= 6, F.col("likes")).otherwise(0)).alias("likes7"))
              .filter(F.col("source") == "ads"))
     flight_days = campaigns.select(
-        "campaign_id", "channel", "budget",
-        F.explode(F.sequence("start_date", "end_date")).alias("cohort_day"))
-    joined = flight_days.join(users, flight_days["cohort_day"] == users["start_date"], "left")
-    agg = joined.groupBy("campaign_id", "channel", "budget").agg(
+        "campaign_id", F.explode(F.sequence("start_date", "end_date")).alias("cohort_day"))
+    # the registry expanded to days is small by construction: it is the broadcast side, and
+    # the per-user table streams through the join without a shuffle
+    joined = users.join(F.broadcast(flight_days), users["start_date"] == flight_days["cohort_day"])
+    agg = joined.groupBy("campaign_id").agg(
         F.count("user_id").alias("cohort_size"),
         F.avg("day1").alias("day1_share"),
         F.avg("day7").alias("day7_share"),
-        F.coalesce(F.sum("views7"), F.lit(0)).cast("long").alias("views"),
-        F.coalesce(F.sum("likes7"), F.lit(0)).cast("long").alias("likes"))
-    # campaigns without any flight day (end before start) still get their row
-    all_campaigns = campaigns.select("campaign_id", "channel", "budget")
-    full = all_campaigns.join(agg.drop("channel", "budget"), "campaign_id", "left")
+        F.sum("views7").cast("long").alias("views"),
+        F.sum("likes7").cast("long").alias("likes"))
+    # campaigns whose cohort is empty keep their row (registry-sized left join)
+    full = campaigns.select("campaign_id", "channel", "budget").join(agg, "campaign_id", "left")
     return full.select(
         "campaign_id", "channel",
         F.coalesce("cohort_size", F.lit(0)).cast("long").alias("cohort_size"),

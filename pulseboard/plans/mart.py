@@ -27,7 +27,7 @@ from pulseboard.functions.labels import age_band, gender_label
 from pulseboard.functions.metrics import LIKE, VIEW, count_when
 from pulseboard.functions.time import in_days, parse_day, utc_date, yesterday
 from pulseboard.plans.defaults import DAILY_AS_OF
-from pulseboard.session import new_run_dir
+from pulseboard.session import materialize, new_run_dir
 from pulseboard.sources.sinks import (conform, done_units, mark_done, overwrite_partitions,
                                       read_partitioned)
 from pulseboard.sources.tables import load
@@ -165,29 +165,39 @@ def daily_mart_clean_rows(feed: DataFrame, messages: DataFrame, first_day, last_
     The cell is taken from the user's earliest own row of the day (a feed row or a sent
     message); a user with only received messages that day takes the earliest own row over
     all data, and one with none at all gets 'female', '60+' and a null os.
+
+    Feed rows and both sides of every message are stacked and aggregated once per (day, user)
+    (the distinct-partner counts are split by partner before the final merge); that per-user
+    frame is checkpointed, so the history lookup for receive-only users and the final slices
+    read it instead of rescanning the day.
     """
     last_day = last_day or first_day
     f = feed.filter(in_days("time", first_day, last_day))
     m = messages.filter(in_days("time", first_day, last_day))
-    zero = F.lit(0).cast("long")
-    feed_part = f.select(
+    cand_type = f.select(own_cell_candidate(f).alias("c")).schema["c"].dataType
+    no_partner = F.lit(None).cast("long")
+    feed_rows = f.select(
         utc_date("time").alias("event_date"), "user_id",
         (F.col("action") == VIEW).cast("long").alias("views"),
         (F.col("action") == LIKE).cast("long").alias("likes"),
+        no_partner.alias("partner"), F.lit(None).cast("boolean").alias("sent"),
         own_cell_candidate(f).alias("cand"))
-    msg_part = message_daily_clean(m, first_day, last_day).select(
-        "event_date", "user_id", zero.alias("views"), zero.alias("likes"),
-        F.lit(None).cast(feed_part.schema["cand"].dataType).alias("cand"),
-        "users_sent", "messages_sent", "users_received", "messages_received")
-    sent_cells = m.select(utc_date("time").alias("event_date"), "user_id",
-                          zero.alias("views"), zero.alias("likes"),
-                          own_cell_candidate(m).alias("cand"))
-    for c in ("users_sent", "messages_sent", "users_received", "messages_received"):
-        feed_part = feed_part.withColumn(c, zero)
-        sent_cells = sent_cells.withColumn(c, zero)
-    per_user = (feed_part.unionByName(sent_cells).unionByName(msg_part)
-                .groupBy("event_date", "user_id")
-                .agg(*[F.sum(x).alias(x) for x in MEASURES], F.min("cand").alias("cand")))
+    sides = m.select(utc_date("time").alias("event_date"), F.explode(F.array(
+        F.struct(F.col("user_id").alias("user_id"), F.col("reciever_id").alias("partner"),
+                 F.lit(True).alias("sent"), own_cell_candidate(m).alias("cand")),
+        F.struct(F.col("reciever_id").alias("user_id"), F.col("user_id").alias("partner"),
+                 F.lit(False).alias("sent"), F.lit(None).cast(cand_type).alias("cand")))).alias("s"))
+    msg_rows = sides.select(
+        "event_date", "s.user_id", F.lit(0).cast("long").alias("views"), F.lit(0).cast("long").alias("likes"),
+        "s.partner", "s.sent", "s.cand")
+    per_user = materialize(
+        feed_rows.unionByName(msg_rows).groupBy("event_date", "user_id").agg(
+            F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+            F.count_distinct(F.when(F.col("sent"), F.col("partner"))).alias("users_sent"),
+            count_when(F.col("sent")).alias("messages_sent"),
+            F.count_distinct(F.when(~F.col("sent"), F.col("partner"))).alias("users_received"),
+            count_when(~F.col("sent")).alias("messages_received"),
+            F.min("cand").alias("cand")))
     # users without an own row that day: earliest own row over all data
     missing = per_user.filter(F.col("cand").isNull()).select("user_id").distinct()
     history = (feed.select("user_id", own_cell_candidate(feed).alias("cand"))
