@@ -98,3 +98,27 @@ def week_start(date_col: Column | str) -> Column:
     """Monday of the week of a date."""
     c = F.col(date_col) if isinstance(date_col, str) else date_col
     return F.to_date(F.date_trunc("week", c))
+
+
+def on_day(time_col: Column | str, as_of, offset_days: int = -1) -> Column:
+    """Rows on the UTC day ``offset_days`` from the day of ``as_of`` (-1 = yesterday)."""
+    d = today(as_of) + dt.timedelta(days=offset_days)
+    return in_days(time_col, d, d)
+
+
+def last_days(time_col: Column | str, as_of, n: int) -> Column:
+    """Rows on the ``n`` UTC days ending yesterday (both ends inclusive)."""
+    d = yesterday(as_of)
+    return in_days(time_col, d - dt.timedelta(days=n - 1), d)
+
+
+def between_days(time_col: Column | str, first_day, last_day) -> Column:
+    """Rows whose UTC date lies between two literal dates, inclusive."""
+    return in_days(time_col, first_day, last_day)
+
+
+def closed_slots(time_col: Column | str, as_of, days_back: int = 1, seconds: int = SLOT_SECONDS) -> Column:
+    """Rows from 00:00 of ``days_back`` days before as_of's day up to the start of the slot
+    containing ``as_of`` (exclusive): only finished slots."""
+    start = day_start(today(as_of) - dt.timedelta(days=days_back))
+    return in_range(time_col, start, slot_floor(as_of, seconds))

@@ -12,7 +12,6 @@ on the time span covered, never on event volume.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions import text
 from pulseboard.functions.metrics import likes, ratio, views
-from pulseboard.functions.time import in_range, slot_floor, slot_start, today
+from pulseboard.functions.time import closed_slots, slot_floor, slot_start
 from pulseboard.plans.defaults import LIVE_AS_OF
 from pulseboard.sources.tables import load
 
@@ -40,9 +39,7 @@ def slot_aggregate(feed: DataFrame) -> DataFrame:
 
 def slot_metrics(feed: DataFrame, as_of) -> DataFrame:
     """Finished slots from yesterday 00:00 up to (excluding) the slot containing ``as_of``."""
-    start = dt.datetime.combine(today(as_of) - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    end = slot_floor(as_of)
-    agg = slot_aggregate(feed.filter(in_range("time", start, end)))
+    agg = slot_aggregate(feed.filter(closed_slots("time", as_of)))
     return agg.select("ts", F.to_date("ts").alias("date"), F.date_format("ts", "HH:mm").alias("hm"),
                       "users_feed", "views", "likes", "ctr")
 
@@ -133,8 +130,10 @@ def alert_run(feed: DataFrame, as_of) -> AlertRun:
     return AlertRun(alerts, chart)
 
 
-def alerts_latest(feed: DataFrame, as_of) -> DataFrame:
-    return alert_run(feed, as_of).alerts
+def alerts_latest(feed: DataFrame, as_of, only_firing: bool = False) -> DataFrame:
+    """Status of the newest slot of every metric (``only_firing`` keeps the alerting ones)."""
+    alerts = alert_run(feed, as_of).alerts
+    return alerts.filter("is_alert") if only_firing else alerts
 
 
 def judge_trailing(slots: DataFrame, n: int = PREVIOUS_SLOTS, a: float = WIDTH,

@@ -81,11 +81,13 @@ def avg_messages_trend(messages: DataFrame, as_of, days: int = 8) -> DataFrame:
     return messages_per_sender(messages, first, last)
 
 
-def app_snapshot(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
-    """Yesterday's whole-app summary; no row when any service had no users or no newcomers.
+def app_snapshot(feed: DataFrame, messages: DataFrame, as_of, how: str = "inner") -> DataFrame:
+    """Yesterday's whole-app summary.
 
-    Each part is a one-row-per-day aggregate; they meet by an inner join on ``day``, so a
-    missing part removes the row exactly like the per-day join of the original report.
+    Each part is a one-row-per-day aggregate and they meet by a join on ``day``. With the
+    default ``how="inner"`` a missing part (no users or no newcomers in a service) removes the
+    row, like the per-day join of the original report; ``how="full"`` keeps the day with
+    zeros for the missing parts.
     """
     d = yesterday(as_of)
     dau_f = dau_by_day(feed, d, d).withColumnRenamed("dau", "dau_feed")
@@ -95,11 +97,16 @@ def app_snapshot(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
                         F.count("*").alias("messages")))
     new_f = new_users_by_day(feed, d, d).withColumnRenamed("new_users", "new_f_users")
     new_m = new_users_by_day(messages, d, d).withColumnRenamed("new_users", "new_m_users")
-    joined = dau_f.join(msg, "day").join(new_f, "day").join(new_m, "day")
+    join = "inner" if how == "inner" else "full_outer"
+    joined = dau_f.join(msg, "day", join).join(new_f, "day", join).join(new_m, "day", join)
+    zero = F.lit(0).cast("long")
     return joined.select(
-        "day", "dau_feed", "dau_messenger",
+        "day",
+        F.coalesce("dau_feed", zero).alias("dau_feed"),
+        F.coalesce("dau_messenger", zero).alias("dau_messenger"),
         (F.col("messages") / F.col("dau_messenger")).alias("avg_number_of_messages"),
-        "new_f_users", "new_m_users")
+        F.coalesce("new_f_users", zero).alias("new_f_users"),
+        F.coalesce("new_m_users", zero).alias("new_m_users"))
 
 
 def app_report_text(snapshot: DataFrame) -> DataFrame:

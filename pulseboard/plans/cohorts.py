@@ -21,6 +21,7 @@ from pulseboard.functions.labels import age_band, gender_label
 from pulseboard.functions.metrics import LIKE, VIEW, count_when, ratio
 from pulseboard.functions.time import in_days, today, utc_date, week_start, yesterday
 from pulseboard.plans.defaults import DAILY_AS_OF
+from pulseboard.plans.present import heatmap, present, stacked
 from pulseboard.sources.tables import load
 
 NEW, RETAINED, GONE = "new", "retained", "gone"
@@ -67,9 +68,8 @@ def retention_rate(feed: DataFrame, as_of, days: int = 20) -> DataFrame:
 
 def retention_chart(feed: DataFrame, as_of, limit: int = 1000) -> DataFrame:
     """The heatmap request: max active users per cell, ordered by date and cohort, first ``limit``."""
-    r = retention(feed, as_of)
-    return (r.groupBy("date", "start_date").agg(F.max("active_users").alias("active_users"))
-             .orderBy("date", "start_date").limit(limit))
+    cells = heatmap(retention(feed, as_of), "date", "start_date", "active_users", "max")
+    return present(cells, ["date", "start_date"], limit)
 
 
 def weekly_statuses(feed: DataFrame) -> DataFrame:
@@ -101,9 +101,8 @@ def weekly_audience(feed: DataFrame, as_of) -> DataFrame:
 
 def weekly_audience_chart(audience: DataFrame) -> DataFrame:
     """One row per week with new, retained and gone side by side (0 where absent)."""
-    wide = audience.groupBy("this_week").pivot("status", [NEW, RETAINED, GONE]).agg(F.sum("num_users"))
-    return wide.select("this_week", *[F.coalesce(F.col(s), F.lit(0)).cast("long").alias(s)
-                                      for s in (NEW, RETAINED, GONE)])
+    wide = stacked(audience, "this_week", "status", [NEW, RETAINED, GONE], "num_users")
+    return wide.select("this_week", *[F.col(s).cast("long").alias(s) for s in (NEW, RETAINED, GONE)])
 
 
 def weekly_audience_approx(feed: DataFrame, as_of, lg_config_k: int = 18) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pulseboard.functions.labels import age_band, gender_label
 from pulseboard.functions.metrics import LIKE, VIEW, count_when
 from pulseboard.functions.time import in_days, parse_day, utc_date, yesterday
+from pulseboard.operators.slices import slice_metrics
 from pulseboard.plans.defaults import DAILY_AS_OF
 from pulseboard.session import materialize, new_run_dir
 from pulseboard.sources.sinks import (conform, done_units, mark_done, overwrite_partitions,
@@ -103,25 +104,10 @@ def message_daily_clean(messages: DataFrame, first_day, last_day=None) -> DataFr
 
 
 def slice_cells(combined: DataFrame) -> DataFrame:
-    """Sum the measures by gender, by age band and by os in one grouping-sets aggregation.
-
-    Each slice is labelled from ``grouping_id`` (never from which column is null, since a
-    null os is a real value); rows with a null os are left out of the os slice.
-    """
-    sums = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in MEASURES]
-    g = combined.groupingSets([["event_date", c] for _, c in SLICES], "event_date", *CELL) \
-                .agg(F.grouping_id().alias("gid"), *sums)
-    # grouping_id over (event_date, *CELL): the bit of a cell column is set when it is
-    # aggregated away (last column = least significant bit); event_date is always kept
-    n = len(CELL)
-    label = F.lit(None).cast("string")
-    sub = F.lit(None).cast("string")
-    for name, col in SLICES:
-        gid = sum(1 << (n - 1 - j) for j, c in enumerate(CELL) if c != col)
-        label = F.when(F.col("gid") == gid, F.lit(name)).otherwise(label)
-        sub = F.when(F.col("gid") == gid, F.col(col)).otherwise(sub)
-    out = g.select("event_date", label.alias("metrics"), sub.alias("submetrics"), *MEASURES)
-    return conform(out.filter(F.col("submetrics").isNotNull()), MART_SCHEMA)
+    """Sum the measures by gender, by age band and by os in one grouping-sets aggregation;
+    rows with a null os are left out of the os slice."""
+    out = slice_metrics(combined, ["event_date"], dict(SLICES), MEASURES, drop_null=["os"])
+    return conform(out, MART_SCHEMA)
 
 
 def combine_literal(f: DataFrame, m: DataFrame) -> DataFrame:

@@ -44,3 +44,16 @@ def test_app_snapshot_absent_without_newcomers(spark):
     msgs = spark.createDataFrame([Row(user_id=1, reciever_id=2, time=t1, gender=None, age=None, country=None,
                                       city=None, os=None, source=None, exp_group=0)], MESSAGE_SCHEMA)
     assert app.app_snapshot(feed, msgs, "2024-06-10 10:00").count() == 0
+
+
+def test_app_snapshot_full_keeps_the_day(spark):
+    import datetime as dt
+    from pyspark.sql import Row
+    from pulseboard.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
+    t1 = dt.datetime(2024, 6, 9, 5, tzinfo=dt.timezone.utc)
+    feed = spark.createDataFrame([Row(user_id=1, post_id=1, action="view", time=t1, gender=None, age=None,
+                                      country=None, city=None, os=None, source=None, exp_group=0)], FEED_SCHEMA)
+    msgs = spark.createDataFrame([], MESSAGE_SCHEMA)
+    row = app.app_snapshot(feed, msgs, "2024-06-10 10:00", how="full").collect()[0]
+    assert (row.dau_feed, row.dau_messenger, row.new_f_users, row.new_m_users) == (1, 0, 1, 0)
+    assert row.avg_number_of_messages is None
