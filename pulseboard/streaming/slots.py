@@ -5,8 +5,12 @@ passes its end; late rows up to ``delay`` behind the newest time still count in
 Output goes to a parquet file sink whose commit log, with the query checkpoint, makes each
 slot appear exactly once across stops and restarts.
 
-Exact distinct users keep the set of user ids of every open slot as state; the approximate
-form keeps a fixed-size HyperLogLog++ sketch per slot instead, for very busy slots.
+Exact distinct users run as two chained stateful aggregations: first per (slot, user), whose
+state rows spread over the shuffle partitions by key, then per slot over the finished
+(slot, user) rows. No slot's user set is ever gathered into one state row, so a slot holding
+a large share of all rows does not grow one row that each batch rewrites. The approximate form
+keeps one compact HyperLogLog sketch per slot (sparse while the slot is small), for very busy
+slots where even the per-user state is too large.
 """
 
 from __future__ import annotations
@@ -30,15 +34,27 @@ SLOT_SCHEMA = T.StructType([
 
 
 def closed_slot_metrics(stream: DataFrame, delay: str = DELAY, approx: bool = False,
-                        rsd: float = 0.01) -> DataFrame:
-    """Streaming aggregation of users, views, likes and ctr per closed 15-minute slot."""
-    users = (F.approx_count_distinct("user_id", rsd) if approx
-             else F.size(F.collect_set("user_id")))
-    agg = (stream.withWatermark("time", delay)
-                 .groupBy(F.window("time", SLOT))
-                 .agg(users.cast("long").alias("users_feed"),
-                      views().alias("views"), likes().alias("likes")))
-    return agg.select(F.col("window.start").alias("ts"), "users_feed", "views", "likes",
+                        lg_k: int = 14) -> DataFrame:
+    """Streaming aggregation of users, views, likes and ctr per closed 15-minute slot.
+
+    ``lg_k`` is the log2 of the sketch's register count in the approximate form; 14 gives a
+    relative standard error of about 0.8 %.
+    """
+    timed = stream.withWatermark("time", delay)
+    if approx:
+        agg = (timed.groupBy(F.window("time", SLOT).alias("slot"))
+                    .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_feed"),
+                         views().alias("views"), likes().alias("likes")))
+    else:
+        # The first aggregation emits a (slot, user) row once the watermark closes the slot;
+        # the second, keyed by the same slot window, counts those rows and sums their actions.
+        per_user = (timed.groupBy(F.window("time", SLOT).alias("slot"), "user_id")
+                         .agg(views().alias("user_views"), likes().alias("user_likes")))
+        agg = (per_user.groupBy("slot")
+                       .agg(F.count("*").alias("users_feed"), F.sum("user_views").alias("views"),
+                            F.sum("user_likes").alias("likes")))
+    return agg.select(F.col("slot.start").alias("ts"), F.col("users_feed").cast("long"),
+                      F.col("views").cast("long"), F.col("likes").cast("long"),
                       ratio("likes", "views").alias("ctr"))
 
 
