@@ -12,12 +12,20 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "event_date",
+                         rebalance: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it contains.
 
     Dynamic partition overwrite makes a rerun or a retried task replace a day instead of
     appending it twice; partitions not present in ``df`` are left untouched.
+
+    With ``rebalance`` the rows are first rebalanced by ``partition_col``: adaptive execution
+    gathers each day into tasks of the advisory partition size, splitting a day too large for
+    one task and merging small ones, so a day is written as a few files of useful size rather
+    than one small file from every upstream task that held some of its rows.
     """
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import Row
@@ -74,3 +75,29 @@ def test_profiles_merge(spark, sf_dir, con, tmp_path):
     state.merge_profiles(spark, path, t.feed.filter(F.col("time") < F.lit(cut)), t.messages)
     last = state.merge_profiles(spark, path, None, t.messages)
     assert last.exceptAll(full).count() == 0 and full.exceptAll(last).count() == 0
+
+
+def test_ingest_writes_each_day_as_few_files(spark, tmp_path):
+    """Rows of three days spread over eight input partitions land as one file per day, not
+    one small file per input partition and day."""
+    base = dt.datetime(2022, 5, 1, 12, tzinfo=UTC)
+    rows = [Row(user_id=i, post_id=i % 7, action="view" if i % 3 else "like",
+                time=base + dt.timedelta(days=i % 3, seconds=i), gender="1", age=20 + i % 30,
+                country="c", city="x", os="iOS", source="ads", exp_group=i % 4)
+            for i in range(600)]
+    raw = spark.createDataFrame(rows, FEED_SCHEMA).repartition(8)
+    target = str(tmp_path / "clean")
+    # without merging of small shuffle partitions, every de-duplication task holds all days
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = ing.ingest(raw, ing.FEED_INGEST, target, str(tmp_path / "quarantine"))
+    finally:
+        spark.conf.set(key, before)
+    assert out.count() == 600
+    day_dirs = sorted(p for p in os.listdir(target) if p.startswith("event_date="))
+    assert len(day_dirs) == 3
+    for day in day_dirs:
+        files = [f for f in os.listdir(os.path.join(target, day)) if f.endswith(".parquet")]
+        assert len(files) == 1
