@@ -6,8 +6,8 @@ Both event tables are streamed into one union stream; each micro-batch
 1. writes its rows into the raw store partitioned by (event_date, batch id) with dynamic
    partition overwrite - a replayed batch replaces exactly its own partitions;
 2. collects the distinct days it touched (at most a few dates);
-3. recomputes those days of the mart from the raw store (partition pruning on event_date)
-   and overwrites just those mart partitions.
+3. recomputes those days of the mart from the raw store, listing only the folders of those
+   days, and overwrites just those mart partitions.
 
 Late rows land in their own day and trigger its recomputation; untouched days keep their
 rows. Progress is the stream checkpoint, so a restart resumes after the last committed batch.
@@ -50,7 +50,9 @@ def mart_batch_sink(store: str, mart_target: str):
             for table, schema in (("feed_actions", FEED_SCHEMA), ("message_actions", MESSAGE_SCHEMA)):
                 part = rows.filter(F.col("_table") == table).select(
                     *[f.name for f in schema.fields], "event_date", "batch_id")
-                (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                # rebalanced by day: a batch adds a few files per day it touches to the store
+                (part.hint("rebalance", "event_date")
+                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                      .partitionBy("event_date", "batch_id").parquet(raw_path(store, table)))
             days = [r.event_date for r in rows.select("event_date").distinct().collect() if r.event_date]
         finally:
@@ -65,9 +67,12 @@ def mart_batch_sink(store: str, mart_target: str):
 
 
 def _read_raw(spark: SparkSession, store: str, table: str, schema, days) -> DataFrame:
+    """Rows of ``days`` from the raw store; only those day folders are listed, not the whole
+    history."""
     path = raw_path(store, table)
+    day_glob = f"{path}/event_date={{{','.join(sorted(d.isoformat() for d in days))}}}"
     try:
-        df = spark.read.option("basePath", path).parquet(path)
+        df = spark.read.option("basePath", path).parquet(day_glob)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
