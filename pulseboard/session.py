@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution, dynamic
-# partition overwrite for idempotent day partitions.
+# partition overwrite for idempotent day partitions, and streaming state kept in RocksDB
+# (on executor disk, checkpointed incrementally) rather than in the executor heap, since the
+# per-(slot, user) state of a busy stream outgrows memory. A stream keeps the state store it
+# started with across restarts.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +19,8 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
