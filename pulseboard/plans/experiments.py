@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.hashing import md5_bucket
 from pulseboard.functions.metrics import likes, ratio, views
-from pulseboard.functions.time import in_days, parse_day, utc_date
+from pulseboard.functions.time import in_days, parse_day, ts_lit, utc_date
 from pulseboard.operators import ranks, resample
 from pulseboard.operators.histogram import bounded_histogram, fixed_width_histogram
 from pulseboard.operators.quantiles import approx_quantile, exact_quantile
@@ -227,11 +227,20 @@ def experiment_report(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     equi-join on the arm with the date window as a join condition; each experiment's user
     ctr is aggregated by (experiment, arm, user), so an arm in several experiments is
     counted in each. A running experiment (null end) ends on the last day with feed rows.
+
+    The events are first cut to the span of all registered windows by a literal time range
+    read from the registry (one small row), so the scan skips what no experiment covers; the
+    last day of data is looked up only when an experiment is still running.
     """
-    last_day = feed.select(F.max(utc_date("time"))).scalar()
+    span = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
+                           F.count(F.when(F.col("end_date").isNull(), 1)).alias("running")).collect()[0]
+    if span.lo is not None:
+        lower = F.col("time") >= ts_lit(span.lo)
+        feed = feed.filter(lower & in_days("time", span.lo, span.hi) if not span.running else lower)
+    last_day = feed.select(F.max(utc_date("time"))).scalar() if span.running else None
     reg = experiments.select(
         "exp_id", "name", "kind", "start_date",
-        F.coalesce(F.col("end_date"), last_day).alias("end_date"),
+        F.coalesce(F.col("end_date"), F.lit(last_day).cast("date")).alias("end_date"),
         "exp_groups", "control_group")
     arms = reg.select("exp_id", "start_date", "end_date", F.explode(F.array_distinct("exp_groups")).alias("arm"))
     rows = feed.join(F.broadcast(arms), (feed["exp_group"] == arms["arm"])

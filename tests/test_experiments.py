@@ -199,3 +199,15 @@ def test_pairwise_and_reports_run(spark, sf_dir):
                                                           (504, 0, 1), (504, 0, 2), (504, 0, 3)}
     bt = ex.run_bucket_tests(spark, sf_dir).collect()
     assert {r.method for r in bt} == {"welch", "mann_whitney"}
+
+
+def test_experiment_report_same_with_and_without_running_experiments(spark, sf_dir):
+    """Cutting the events to the registered windows changes no experiment's result, whether
+    the registry has a running experiment (lower bound only) or only closed ones (both bounds)."""
+    t = load(spark, sf_dir)
+    cols = ["exp_id", "arm_a", "arm_b", "n_a", "n_b", "mean_a", "mean_b"]
+    full = {tuple(r[c] for c in cols) for r in ex.experiment_report(t.feed, t.experiments).collect()}
+    closed_reg = t.experiments.filter(F.col("end_date").isNotNull())
+    closed = {tuple(r[c] for c in cols) for r in ex.experiment_report(t.feed, closed_reg).collect()}
+    closed_ids = {r.exp_id for r in closed_reg.collect()}
+    assert closed_ids and closed == {row for row in full if row[0] in closed_ids}
