@@ -4,9 +4,8 @@ Stickiness counts, for every day with feed rows, the distinct users of that day,
 days ending that day and of the thirty days ending that day. Rolling distinct counts are not
 re-counted per day: each user's sorted set of active days is built once (one aggregation by
 user with a map-side partial set, bounded by the days of history, not by event volume), and
-each active day adds the stretch of target days it newly covers,
-from the later of the day itself and the end of the previous active day's window, up to its own
-window end. The stretches of one user never overlap, so a day's rolling audience is the number
+each active day adds the stretch of target days it newly covers, from the later of the day
+itself and the end of the previous active day's window, up to its own window end. The stretches of one user never overlap, so a day's rolling audience is the number
 of stretches covering it: a +1 / -1 count at the stretch ends, summed per day and added up in
 day order. Only per-day rows (one per calendar day) are ordered in one task.
 
