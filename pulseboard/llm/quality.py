@@ -13,9 +13,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pulseboard.llm.tables import SPACES, read_table, sampled, words
+from pulseboard.llm.tables import SPACE, WORD, let, read_table, sampled, words
 
 BUCKETS = 4096
+SINGLES = 1024  # of the buckets, for 1-grams
 TRUSTED_MOST = 20_000  # trusted documents that the target distribution is counted over
 THRESHOLD = -0.25
 MIN_WORDS = 10
@@ -25,13 +26,11 @@ WINDOW = 5
 
 def _ngrams(tokens: Column) -> Column:
     """Hashed 1-grams and 2-grams of the endings of ``tokens``, as bucket numbers."""
-    endings = F.transform(tokens, lambda w: F.hash(F.right(w, F.lit(2))))
-    pairs = F.zip_with(endings, F.slice(endings, 2, F.greatest(F.size(endings) - 1, F.lit(0))),
-                       lambda a, b: F.hash(a, b))
-    single = F.transform(endings, lambda e: F.pmod(e, F.lit(BUCKETS // 4)))
-    double = F.transform(F.filter(pairs, lambda p: p.isNotNull()),
-                         lambda p: F.pmod(p, F.lit(BUCKETS - BUCKETS // 4)) + BUCKETS // 4)
-    return F.concat(single, double)
+    endings = F.transform(tokens, lambda w: F.hash(F.substring(w, -2, 2)))
+    return let(endings, lambda e: F.concat(
+        F.transform(e, lambda x: F.pmod(x, F.lit(SINGLES))),
+        F.transform(e, lambda x, i: SINGLES + F.pmod(F.hash(x, F.get(e, i + 1)),
+                                                     F.lit(BUCKETS - SINGLES)))))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
@@ -55,12 +54,30 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
 
 
 def repeated_words(tokens: Column) -> Column:
-    """Words that lie in a five-word window found twice or more in ``tokens``."""
-    hashes = F.transform(tokens, lambda w: F.xxhash64(w))
-    windows = F.transform(
+    """How many of ``tokens`` lie in a five-word window that occurs twice or more among them."""
+    windows = let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
         F.slice(hashes, 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0))),
-        lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)]))
-    return windows
+        lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)])))
+
+    def covered(places: Column) -> Column:
+        """Words in windows that start at ``places``; overlaps count once."""
+        reach = F.transform(places, lambda p, i: F.least(
+            F.lit(WINDOW), F.coalesce(F.get(places, i + 1) - p, F.lit(WINDOW))))
+        return F.aggregate(reach, F.lit(0), lambda total, n: total + n)
+
+    def places(ordered: Column) -> Column:
+        """Where windows start that have an equal neighbour in the order of hashes."""
+        def same(x: Column, i: Column) -> Column:
+            return F.coalesce(F.get(ordered, i)["h"] == x["h"], F.lit(False))
+        twice = F.filter(ordered, lambda x, i: same(x, i + 1) | ((i > 0) & same(x, F.greatest(
+            i - 1, F.lit(0)))))
+        return F.sort_array(F.transform(twice, lambda x: x["i"]))
+
+    # Only texts in which some window repeats are sorted.
+    return let(windows, lambda hashes: F.when(
+        F.size(F.array_distinct(hashes)) < F.size(hashes),
+        let(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
+            lambda ordered: let(places(ordered), covered))).otherwise(0))
 
 
 def judge_quality(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD,
@@ -72,43 +89,24 @@ def judge_quality(docs: DataFrame, ratios: list[float], threshold: float = THRES
     least ``threshold``. Columns of ``docs`` named like a result are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda line: F.length(F.regexp_replace(line, SPACES, "")) > 0)
     table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")
-    ngrams = F.col("__ngrams")
-    marked = (docs.withColumn("__words", words(F.col(text)))
-              .withColumn("__windows", repeated_words(F.col("__words")))
-              .withColumn("__ngrams", _ngrams(F.col("__words")))
-              .withColumn("__lines", lines))
-    # Sorted by hash, then place, equal windows are neighbours; only texts that have any are sorted.
-    ordered = F.sort_array(F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    twice = F.array_sort(F.transform(F.filter(
-        F.transform(F.col("__ordered"), lambda x, i: F.struct(
-            x["i"].alias("i"),
-            (F.coalesce(F.get(F.col("__ordered"), i - 1)["h"] == x["h"], F.lit(False))
-             | F.coalesce(F.get(F.col("__ordered"), i + 1)["h"] == x["h"], F.lit(False))).alias("again"))),
-        lambda x: x["again"]), lambda x: x["i"]))
-    covered = F.aggregate(
-        F.transform("__twice", lambda p, i: F.least(
-            F.lit(WINDOW), F.coalesce(F.get(F.col("__twice"), i + 1) - p, F.lit(WINDOW)))),
-        F.lit(0), lambda total, n: total + n)
-    has_repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
-    judged = (marked
-              .withColumn("__ordered", F.when(has_repeats, ordered))
-              .withColumn("__twice", F.when(F.col("__ordered").isNotNull(), twice))
-              .withColumn("n_words", F.size("__words").cast("long"))
-              .withColumn("word_chars", F.length(F.regexp_replace(body, SPACES, "")).cast("long"))
-              .withColumn("n_symbols", F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"))
-              .withColumn("n_dup_lines", (F.size("__lines") - F.size(F.array_distinct("__lines")))
-                          .cast("long"))
-              .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-              .withColumn("llr", F.aggregate(
-                  ngrams, F.lit(0.0), lambda total, b: total + F.element_at(table, b + 1))
-                  / F.greatest(F.size(ngrams), F.lit(1)))
-              .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                          | (100 * F.col("n_repeat_words")
-                             > MAX_REPEATED_PERCENT * F.col("n_words")))
-              .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold)))
-    return judged.drop("__words", "__windows", "__ngrams", "__lines", "__ordered", "__twice")
+    mean_ratio = let(_ngrams(F.col("__words")), lambda ngrams: F.aggregate(
+        ngrams, F.lit(0.0), lambda total, b: total + F.element_at(table, b + 1))
+        / F.greatest(F.size(ngrams), F.lit(1)))
+    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD))
+    return (docs.withColumn("__words", words(F.col(text)))
+            .withColumn("n_words", F.size("__words").cast("long"))
+            .withColumn("word_chars", (F.length(body) - F.regexp_count(body, F.lit(SPACE)))
+                        .cast("long"))
+            .withColumn("n_symbols", F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"))
+            .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+                        .cast("long"))
+            .withColumn("n_repeat_words", repeated_words(F.col("__words")).cast("long"))
+            .withColumn("llr", mean_ratio)
+            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))
+            .drop("__words"))
 
 
 def run_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

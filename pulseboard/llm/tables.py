@@ -3,13 +3,15 @@ and column expressions over words."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pulseboard.session import new_run_dir
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^ \t-\r]+"
-SPACES = r"[ \t-\r]+"
+SPACE = r"[ \t-\r]"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,13 +32,25 @@ def kept(frame: DataFrame, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for a null or empty text."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE}+"), "")
 
 
 def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for each element
+    of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
+def listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def sampled(frame: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` rows, the same ones on every run: those with the smallest hashed keys."""
     return frame.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), F.col(key)).limit(most)
