@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from pulseboard.llm import substrings
+from pulseboard.llm import similarity, substrings
+from pulseboard.llm.components import components
 
 
 def words_of(text: str | None) -> list[str]:
@@ -50,3 +50,39 @@ def test_repeats_are_removed(spark, texts):
         assert (row.n_words, row.n_removed) == (len(words), len(gone)), row.row
         assert row.text == " ".join(w for i, w in enumerate(words) if i not in gone)
     assert substrings.remove_repeats(docs.where("false")).count() == 0
+
+
+def shingles(text: str | None, n: int) -> set[tuple[str, ...]]:
+    words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words_of(text)]
+    return {tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, min(len(words), 1)))}
+
+
+@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80), (2, 50)])
+def test_groups_of_similar_texts(spark, texts, n, percent):
+    docs = spark.createDataFrame([(100 - i, t, "x") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, component_id string")
+    sets = {100 - i: shingles(t, n) for i, t in enumerate(texts)}
+    group = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = {r.doc_id: (r.n_shingles, r.component_id)
+             for r in similarity.group_similar(docs, n, percent).collect()}
+    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert len(set(group.values())) < len(group) - 5
+
+
+def test_groups_without_rows_or_keys(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, None)],
+                                 "doc_id long, text string")
+    rows = {tuple(r) for r in similarity.group_similar(docs).collect()}
+    assert rows == {(None, "a b", 1, None), (3, None, 0, 3)}
+    assert similarity.group_similar(docs.where("false")).count() == 0
+
+
+def test_components_of_a_chain(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 90), (100, 100), (90, 100)]
+    found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == {**dict.fromkeys(range(41), 0), 90: 90, 100: 90}
