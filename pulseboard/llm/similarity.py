@@ -2,8 +2,9 @@
 
 Most texts are equally far from any pivot, so pivots alone would not part them. The first regions
 come from slices: shingle space is cut into more slices than two similar texts can differ in, so
-they agree on the whole of one slice at least, while others hardly ever do. In each region a pivot
-measures all members. Members near it are linked through it. Others become pivots in turn, and by
+they agree on the whole of one slice at least, while others hardly ever do. In each region a pivot,
+the member that meets most others anywhere, measures all members: the text that a group of copies
+was made from comes first. Members near it are linked through it. Others become pivots in turn, and by
 the triangle inequality meet only members whose distance from the first pivot differs from theirs
 by no more than the wanted distance. Texts that are already connected are not compared again.
 """
@@ -120,8 +121,12 @@ def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _linked_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (``key``, ``component``) of the sets that share regions."""
-    centres = regions.groupBy("region").agg(F.min("key").alias("centre"))
-    members = regions.join(centres, "region").where("key <> centre")
+    meets = regions.join(regions.groupBy("region").agg(F.count("*").alias("size")), "region")
+    rank = meets.groupBy("key").agg(F.struct(F.sum("size"), "key").alias("rank"))
+    ranked = kept(regions.join(rank, "key"), "similar")
+    centres = ranked.groupBy("region").agg(F.max("rank").alias("centre")).select(
+        "region", F.col("centre.key").alias("centre"))
+    members = ranked.join(centres, "region").where("key <> centre")
     measured = _measured(members.select(F.col("centre").alias("a"), F.col("key").alias("b"))
                          .distinct(), sets, percent)
     links = measured.where("linked").select("a", "b")
@@ -137,10 +142,10 @@ def _linked_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         # Regions in which all are connected are done.
         outside = grouped.where("component <> main").select(
             "region", F.col("key").alias("pivot"), F.col("component").alias("pivot_component"),
-            F.col("away").alias("pivot_away"))
-        place = F.row_number().over(Window.partitionBy("region").orderBy("pivot"))
+            F.col("away").alias("pivot_away"), "rank")
+        place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("rank")))
         pivots = kept(outside.withColumn("place", place)
-                      .where(F.col("place") <= pivots_at_once).drop("place"), "similar")
+                      .where(F.col("place") <= pivots_at_once).drop("place", "rank"), "similar")
         if pivots.isEmpty():
             return groups
         pairs = (pivots.join(grouped, "region")
@@ -182,7 +187,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
                 count = piece.stop - piece.start
                 found = shingle_sets(batch.column(0).slice(piece.start, count), n)
                 signatures, sets = slice_signatures(*found, count, least)
-                yield pack(set_keys(*found, count), sets, signatures, buckets)
+                yield pack(set_keys(*found, count), sets, signatures, buckets, exact=False)
 
     @F.arrow_udf("binary")
     def packed_set(texts: pa.Array) -> pa.Array:
@@ -190,7 +195,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
                          for i in range(len(texts))], pa.binary())
 
     regions = kept(meeting(docs.select(text).mapInArrow(signed, PACKED), buckets, _shared,
-                           "region long, key long"), "similar")
+                           "region long, key long", exact=False), "similar")
     known = (docs.drop("n_shingles", "component_id").withColumn("__set", identity(F.col(text)))
              .withColumn("n_shingles", F.col("__set.size")).withColumn("__key", F.col("__set.key")))
     sets = kept(known.select(F.col("__key").alias("key"), text)

@@ -1,9 +1,11 @@
 """Removal of long exact repeats, found from fixed blocks.
 
-Every text is cut into blocks of 18 words; these are the anchors. A window of 35 words contains a
-whole block wherever it stands, so if it repeats, a rolling window of 18 words hits an anchor of
-its other occurrence. Around hits, and only there, the repeat is extended: all windows of 35 words
-are compared, and the words of those found twice go.
+Every text is cut into blocks of 17 words with a word between them; these, and their twins one
+word later, are the anchors. A window of 35 words contains such a pair wherever it stands. If the
+window repeats, the words of one of the pair also stand at an even place of the other occurrence,
+so every second rolling window is enough to hit all anchors that matter. Around hits, and only
+there, the repeat is extended: windows of 35 words are compared, and the words of those found twice
+go.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pulseboard.llm.shingles import (PACKED, by_key, meeting, n_buckets, pack, p
 from pulseboard.llm.tables import read_table
 
 WINDOW = 35
-BLOCK = (WINDOW + 1) // 2
+BLOCK = WINDOW // 2
+STEP = BLOCK + 1  # from one block to the next; even
 
 
 def _anchor_name(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -61,9 +64,11 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                 span = (piece.start, piece.stop - piece.start)
                 words, owners = word_hashes(batch.column(1).slice(*span))
                 hashes, places = windows(words, owners, BLOCK)
-                first = np.searchsorted(owners, owners[places])  # word of the text
-                yield pack(batch.column(0).slice(*span).to_numpy(), owners[places], hashes, n,
-                           (places - first) % BLOCK == 0, exact=False)
+                place = places - np.searchsorted(owners, owners[places])  # in its own text
+                anchor = place % STEP <= 1
+                sent = anchor | (place % 2 == 0)
+                yield pack(batch.column(0).slice(*span).to_numpy(), owners[places][sent],
+                           hashes[sent], n, anchor[sent], exact=False)
 
     hits = _collected(meeting(keyed.select("__key", text).mapInArrow(blocks, PACKED), n, _repeated,
                               "key long, hashes binary", exact=False), "__hits")
@@ -75,10 +80,10 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                 words, docs_ = word_hashes(batch.column(1).slice(i, 1))
                 hit = np.isin(_anchor_name(windows(words, docs_, BLOCK)[0], n),
                               _of_text(batch.column(2)[i]))
-                # Windows of 35 words in which one of the 18 rolling windows is a hit.
-                seen = np.concatenate([[0], np.cumsum(hit)])
+                # Windows of 35 words in which the text's own anchor, or its twin, is a hit.
                 hashes, places = windows(words, docs_, WINDOW)
-                hashes = hashes[seen[places + BLOCK] > seen[places]]
+                own = -(-places // STEP) * STEP
+                hashes = hashes[hit[own] | hit[own + 1]]
                 near.append(hashes)
                 owners.append(np.full(len(hashes), i))
             if near:
