@@ -6,7 +6,8 @@ they agree on the whole of one slice at least, while others hardly ever do. In e
 the member that meets most others anywhere, measures all members: the text that a group of copies
 was made from comes first. Members near it are linked through it. Others become pivots in turn, and by
 the triangle inequality meet only members whose distance from the first pivot differs from theirs
-by no more than the wanted distance. Texts that are already connected are not compared again.
+by no more than the wanted distance. Texts that are already connected are not compared again, and
+a parity sketch, a lower bound of how much two sets differ, spares most other comparisons.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pulseboard.llm.components import components
 from pulseboard.llm.shingles import (PACKED, meeting, mixed, n_buckets, pack, pieces, windows,
@@ -102,6 +103,20 @@ def _shared(keys: np.ndarray, hashes: np.ndarray, _: np.ndarray) -> pa.RecordBat
                            names=["region", "key"])
 
 
+def set_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of 256 cells holds an odd number of shingles, as four longs. Two sketches
+    differ in no more bits than their sets do in shingles."""
+    odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False only for sets, given by their sketches, that differ too much to be linked."""
+    bits = [F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4)]
+    return ((100 + percent) * (bits[0] + bits[1] + bits[2] + bits[3])
+            <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size")))
+
+
 def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) with their distance ``away`` and whether they are ``linked``."""
     @F.arrow_udf("long")
@@ -123,15 +138,16 @@ def _linked_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """Components (``key``, ``component``) of the sets that share regions."""
     meets = regions.join(regions.groupBy("region").agg(F.count("*").alias("size")), "region")
     rank = meets.groupBy("key").agg(F.struct(F.sum("size"), "key").alias("rank"))
-    ranked = kept(regions.join(rank, "key"), "similar")
-    centres = ranked.groupBy("region").agg(F.max("rank").alias("centre")).select(
-        "region", F.col("centre.key").alias("centre"))
+    ranked = kept(regions.join(rank.join(sets.select("key", "sketch"), "key"), "key"), "similar")
+    centres = ranked.groupBy("region").agg(F.max(F.struct("rank", "sketch")).alias("top")).select(
+        "region", F.col("top.rank.key").alias("centre"), F.col("top.sketch").alias("centre_sketch"))
     members = ranked.join(centres, "region").where("key <> centre")
-    measured = _measured(members.select(F.col("centre").alias("a"), F.col("key").alias("b"))
+    measured = _measured(members.where(_may_link("centre_sketch", "sketch", percent)).select(F.col("centre").alias("a"), F.col("key").alias("b"))
                          .distinct(), sets, percent)
     links = measured.where("linked").select("a", "b")
-    members = kept(members.join(measured.select(F.col("a").alias("centre"), F.col("b").alias("key"),
-                                                "away"), ["centre", "key"]), "similar")
+    members = kept(members.drop("centre_sketch").join(
+        measured.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
+        ["centre", "key"], "left"), "similar")  # those too far for a link are not measured
     reach, pivots_at_once = 1 - percent / 100 + 1e-9, 4
     while True:
         groups = kept(components(links), "similar")
@@ -142,15 +158,16 @@ def _linked_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         # Regions in which all are connected are done.
         outside = grouped.where("component <> main").select(
             "region", F.col("key").alias("pivot"), F.col("component").alias("pivot_component"),
-            F.col("away").alias("pivot_away"), "rank")
+            F.col("away").alias("pivot_away"), F.col("sketch").alias("pivot_sketch"), "rank")
         place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("rank")))
         pivots = kept(outside.withColumn("place", place)
                       .where(F.col("place") <= pivots_at_once).drop("place", "rank"), "similar")
         if pivots.isEmpty():
             return groups
+        near = F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= reach, F.lit(True))
         pairs = (pivots.join(grouped, "region")
-                 .where((F.col("component") != F.col("pivot_component"))
-                        & (F.abs(F.col("away") - F.col("pivot_away")) <= reach))
+                 .where((F.col("component") != F.col("pivot_component")) & near
+                        & _may_link("pivot_sketch", "sketch", percent))
                  .select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b"))
                  .distinct())
         links = links.union(_measured(pairs, sets, percent).where("linked").select("a", "b"))
@@ -194,6 +211,13 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
         return pa.array([shingle_sets(texts.slice(i, 1), n)[0].tobytes()
                          for i in range(len(texts))], pa.binary())
 
+    @F.arrow_udf("struct<size: long, s0: long, s1: long, s2: long, s3: long>")
+    def sketched(sets: pa.Array) -> pa.Array:
+        own = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets]
+        columns = np.array([[len(h), *set_sketch(h)] for h in own], np.int64).reshape(-1, 5).T
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns],
+                                          names=["size", "s0", "s1", "s2", "s3"])
+
     regions = kept(meeting(docs.select(text).mapInArrow(signed, PACKED), buckets, _shared,
                            "region long, key long", exact=False), "similar")
     known = (docs.drop("n_shingles", "component_id").withColumn("__set", identity(F.col(text)))
@@ -201,7 +225,8 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     sets = kept(known.select(F.col("__key").alias("key"), text)
                 .join(regions.select("key").distinct(), "key", "left_semi")
                 .select("key", packed_set(F.col(text)).alias("hashes"))
-                .groupBy("key").agg(F.first("hashes").alias("hashes")), "similar")
+                .groupBy("key").agg(F.first("hashes").alias("hashes"))
+                .withColumn("sketch", sketched("hashes")), "similar")
     groups = _linked_sets(regions, sets, percent)
     ids = kept(known.where("n_shingles > 0").groupBy(F.col("__key").alias("key"))
                .agg(F.min(key).alias("first")).join(groups, "key", "left")

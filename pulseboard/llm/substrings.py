@@ -75,11 +75,12 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, near, owners = batch.column(0).to_numpy(), [], []
+            keys, near, owners = batch.column("__key").to_numpy(), [], []
+            texts, hits_ = batch.column(text), batch.column("__hits")
             for i in range(len(batch)):
-                words, docs_ = word_hashes(batch.column(1).slice(i, 1))
+                words, docs_ = word_hashes(texts.slice(i, 1))
                 hit = np.isin(_anchor_name(windows(words, docs_, BLOCK)[0], n),
-                              _of_text(batch.column(2)[i]))
+                              _of_text(hits_[i]))
                 # Windows of 35 words in which the text's own anchor, or its twin, is a hit.
                 hashes, places = windows(words, docs_, WINDOW)
                 own = -(-places // STEP) * STEP
@@ -90,8 +91,8 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                 hashes = np.concatenate(near)
                 yield pack(keys, np.concatenate(owners), hashes, n, np.ones(len(hashes), bool))
 
-    candidates = (keyed.select("__key", text).join(hits, "__key")
-                  .select("__key", text, "__hits").mapInArrow(extended, PACKED))
+    # With all columns, so that the join at the end can use the same shuffle of the texts.
+    candidates = keyed.join(hits, "__key").mapInArrow(extended, PACKED)
     repeats = _collected(meeting(candidates, n, _repeated, "key long, hashes binary"), "__repeats")
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
