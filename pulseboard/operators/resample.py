@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from pulseboard.functions.hashing import hash_uniform
 from pulseboard.session import materialize
 
-# Largest pool broadcast to the draws; larger pools are joined by a shuffle on (arm, index).
-BROADCAST_POOL_ROWS = 2_000_000
-
 
 def poisson1_cut_points(tail: float = 1e-15) -> list[float]:
     """Cumulative probabilities P(K <= k) of Poisson(1) for k = 0, 1, ... until 1 - tail."""
@@ -105,14 +102,11 @@ def sample_with_replacement(pool: DataFrame, arm: str, key: str, arms: list, ite
                             k: int, seed: int) -> tuple[DataFrame, dict]:
     """Rows (iteration, arm, draw, pool columns) of k draws per iteration from each arm's pool.
 
-    Returns the draws and the pool sizes. The pool is broadcast only when its size (counted
-    here) is below ``BROADCAST_POOL_ROWS``; otherwise the join shuffles on (arm, idx).
+    Returns the draws and the pool sizes. Spark chooses how to join the pool, by its size.
     """
     spark = pool.sparkSession
     pool = materialize(pool.filter(F.col(arm).isin(*arms)))
     sizes = pool_sizes(pool, arm)
     indexed = dense_index(pool, arm, key)
     d = draws(spark, sizes, list(arms), iterations, k, seed, arm)
-    total = sum(sizes.get(x, 0) for x in arms)
-    right = F.broadcast(indexed) if total <= BROADCAST_POOL_ROWS else indexed
-    return d.join(right, [arm, "idx"]).drop("idx"), sizes
+    return d.join(indexed, [arm, "idx"]).drop("idx"), sizes

@@ -21,6 +21,7 @@ from pulseboard.functions import text
 from pulseboard.functions.metrics import likes, ratio, views
 from pulseboard.functions.time import closed_slots, slot_floor, slot_start
 from pulseboard.plans.defaults import LIVE_AS_OF
+from pulseboard.session import new_run_dir
 from pulseboard.sources.tables import load
 
 METRICS = ["users_feed", "views", "likes", "ctr"]
@@ -166,8 +167,12 @@ def run_iqr_bounds(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> Da
     return iqr_bounds(load(spark, tables_dir).feed, as_of)
 
 
-def run_alerts_latest(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
-    return alerts_latest(load(spark, tables_dir).feed, as_of)
+def run_alerts_latest(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF,
+                      chart: str | None = None) -> DataFrame:
+    """Status of every metric; the series of firing ones are written to the folder ``chart``."""
+    run = alert_run(load(spark, tables_dir).feed, as_of)
+    run.chart_series.write.mode("overwrite").parquet(chart or new_run_dir(spark, "alerts"))
+    return run.alerts
 
 
 def run_alerts_backtest(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> DataFrame:

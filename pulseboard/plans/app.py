@@ -19,6 +19,7 @@ from pulseboard.functions import text
 from pulseboard.functions.time import in_days, utc_date, yesterday
 from pulseboard.plans.defaults import DAILY_AS_OF
 from pulseboard.plans.feed import feed_trend
+from pulseboard.session import new_run_dir
 from pulseboard.sources.tables import load
 
 FEED = "feed"
@@ -195,8 +196,12 @@ def run_avg_messages_trend(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_
     return avg_messages_trend(load(spark, tables_dir).messages, as_of)
 
 
-def run_app_report(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) -> DataFrame:
+def run_app_report(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF,
+                   chart: str | None = None) -> DataFrame:
+    """The report message; the series of its charts are written to the folder ``chart``."""
     t = load(spark, tables_dir)
+    report_series(t.feed, t.messages, as_of).write.mode("overwrite").parquet(
+        chart or new_run_dir(spark, "app_report"))
     return app_report(t.feed, t.messages, as_of).message
 
 

@@ -2,7 +2,7 @@
 acquisition source, ad-campaign quality and the contribution of segments to a DAU change.
 
 Retention and the weekly audience need, per user, the set of active days or weeks. It is
-built with one aggregation by ``user_id`` (map-side partial ``collect_set``, so a user holding
+built from the distinct days of each ``user_id`` (hash aggregation before the shuffle, so a user holding
 a third of all events is reduced in every task before the shuffle); the set is bounded by
 the number of days in the history, not by event volume. Statuses and cohort cells are then
 generated from the sorted set and counted by a second, tiny aggregation - one shuffle of
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.labels import age_band, gender_label
@@ -29,7 +29,8 @@ NEW, RETAINED, GONE = "new", "retained", "gone"
 
 def active_days(feed: DataFrame) -> DataFrame:
     """Per user: the sorted set of UTC dates with feed activity and the first of them."""
-    per_user = feed.groupBy("user_id").agg(F.array_sort(F.collect_set(utc_date("time"))).alias("dates"))
+    days = feed.select("user_id", utc_date("time").alias("date")).distinct()
+    per_user = days.groupBy("user_id").agg(F.array_sort(F.collect_list("date")).alias("dates"))
     return per_user.withColumn("start_date", F.element_at("dates", 1))
 
 
@@ -76,8 +77,8 @@ def weekly_statuses(feed: DataFrame) -> DataFrame:
     """Per (user, active week): the user's status that week ('retained' when also active the
     week before, else 'new'), plus a 'gone' row for the week after an active week in which the
     user is not active. Generated from each user's sorted set of active weeks."""
-    per_user = feed.groupBy("user_id").agg(
-        F.array_sort(F.collect_set(week_start(utc_date("time")))).alias("ws"))
+    weeks = feed.select("user_id", week_start(utc_date("time")).alias("week")).distinct()
+    per_user = weeks.groupBy("user_id").agg(F.array_sort(F.collect_list("week")).alias("ws"))
     events = F.expr("""
         flatten(transform(ws, (w, i) -> array_compact(array(
             named_struct('this_week', w,
@@ -105,31 +106,31 @@ def weekly_audience_chart(audience: DataFrame) -> DataFrame:
     return wide.select("this_week", *[F.col(s).cast("long").alias(s) for s in (NEW, RETAINED, GONE)])
 
 
-def weekly_audience_approx(feed: DataFrame, as_of, lg_config_k: int = 18) -> DataFrame:
-    """Weekly audience from HyperLogLog sketches, without a shuffle of per-user rows.
+def weekly_audience_approx(feed: DataFrame, as_of, lg_nominal: int = 20) -> DataFrame:
+    """Weekly audience from theta sketches, without a shuffle of per-user rows.
 
-    One sketch of the users of each week is built by partial aggregation; consecutive weeks
-    meet in a join of one row per week. retained = |A_w| + |A_prev| - |A_w union A_prev|,
-    new = |A_w| - retained, gone = |A_prev| - retained (all clipped into range).
+    One sketch of the users of each week is built by partial aggregation; consecutive weeks meet
+    in a join of one row per week. Each status is estimated by itself, as an intersection or a
+    difference, so its error follows its own size and not that of the whole audience.
     """
     sketches = (feed.groupBy(week_start(utc_date("time")).alias("week"))
-                    .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sk")))
+                    .agg(F.theta_sketch_agg("user_id", lg_nominal).alias("sk")))
     cur = sketches.select(F.col("week").alias("this_week"), F.col("sk").alias("sk_cur"))
     prev = sketches.select(F.date_add("week", 7).alias("this_week"), F.col("sk").alias("sk_prev"))
-    both = cur.join(prev, "this_week", "full_outer")
-    n_cur = F.coalesce(F.hll_sketch_estimate("sk_cur"), F.lit(0))
-    n_prev = F.coalesce(F.hll_sketch_estimate("sk_prev"), F.lit(0))
-    union = F.when(F.col("sk_cur").isNull(), n_prev).when(F.col("sk_prev").isNull(), n_cur).otherwise(
-        F.hll_sketch_estimate(F.hll_union("sk_cur", "sk_prev", True)))
-    est = both.select(
+
+    def users(both: Column, cur_only: Column, prev_only: Column) -> Column:
+        return F.when(F.col("sk_prev").isNull(), cur_only).when(
+            F.col("sk_cur").isNull(), prev_only).otherwise(F.theta_sketch_estimate(both))
+
+    zero = F.lit(0)
+    est = cur.join(prev, "this_week", "full_outer").select(
         "this_week",
-        n_cur.alias("n_cur"), n_prev.alias("n_prev"),
-        F.greatest(F.lit(0), F.least(n_cur, n_prev, n_cur + n_prev - union)).alias("retained"))
+        users(F.theta_difference("sk_cur", "sk_prev"), F.theta_sketch_estimate("sk_cur"), zero).alias(NEW),
+        users(F.theta_intersection("sk_cur", "sk_prev"), zero, zero).alias(RETAINED),
+        users(F.theta_difference("sk_prev", "sk_cur"), zero, F.theta_sketch_estimate("sk_prev")).alias(GONE))
     long = est.select("this_week", F.stack(
         F.lit(3),
-        F.lit(NEW), (F.col("n_cur") - F.col("retained")),
-        F.lit(RETAINED), F.col("retained"),
-        F.lit(GONE), -(F.col("n_prev") - F.col("retained"))).alias("status", "num_users"))
+        F.lit(NEW), F.col(NEW), F.lit(RETAINED), F.col(RETAINED), F.lit(GONE), -F.col(GONE)).alias("status", "num_users"))
     excluded = F.to_date(week_start(F.lit(today(as_of))) + F.expr("INTERVAL 7 DAYS"))
     return (long.filter((F.col("num_users") != 0) & (F.col("this_week") != excluded))
                 .select("this_week", F.date_sub("this_week", 7).alias("previous_week"), "status",
@@ -176,7 +177,7 @@ def campaign_quality(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
                 F.sum(F.when(offset <= 6, F.col("views")).otherwise(0)).alias("views7"),
                 F.sum(F.when(offset <= 6, F.col("likes")).otherwise(0)).alias("likes7"))
              .filter(F.col("source") == "ads"))
-    flight_days = campaigns.select(
+    flight_days = campaigns.filter("start_date <= end_date").select(
         "campaign_id", F.explode(F.sequence("start_date", "end_date")).alias("cohort_day"))
     # the registry expanded to days is small by construction: it is the broadcast side, and
     # the per-user table streams through the join without a shuffle

@@ -21,7 +21,7 @@ from pulseboard.operators.histogram import bounded_histogram, fixed_width_histog
 from pulseboard.operators.quantiles import approx_quantile, exact_quantile
 from pulseboard.operators.welch import arm_moments, welch_test, with_welch
 from pulseboard.plans.defaults import AA_ARMS, AA_DAYS, AB_ARMS, AB_DAYS, ALL_ARMS, SEED
-from pulseboard.session import materialize
+from pulseboard.session import materialize, new_run_dir
 from pulseboard.sources.tables import load
 
 WELCH_COLUMNS = ["arm_a", "arm_b", "n_a", "n_b", "mean_a", "mean_b", "t", "dof", "p_value"]
@@ -109,7 +109,7 @@ def pairwise_tests(uc: DataFrame, arms=ALL_ARMS) -> DataFrame:
 def linearized_likes(uc: DataFrame, control, treatment) -> DataFrame:
     """likes - g views per user of both arms, g = the control arm's pooled ctr."""
     ctrl = uc.filter(F.col("exp_group") == F.lit(control))
-    g = ctrl.select(F.sum("likes").cast("double") / F.sum("views")).scalar()
+    g = ctrl.select(ratio(F.sum("likes"), F.sum("views"))).scalar()
     rows = uc.filter(F.col("exp_group").isin(control, treatment))
     return rows.select("exp_group", "user_id", "likes", "views",
                        (F.col("likes") - g * F.col("views")).alias("linearized_likes"))
@@ -167,7 +167,9 @@ def aa_simulation_with_sizes(uc: DataFrame, a, b, k: int = 500, iterations: int
     drawn, sizes = resample.sample_with_replacement(ctr_pool(uc), "exp_group", "user_id", [a, b],
                                                     iterations, k, seed)
     w = welch_test(drawn, "ctr", "exp_group", a, b, by=["iteration"])
-    return w.select(F.col("iteration").cast("int").alias("iteration"), "t", "p_value"), sizes
+    every = uc.sparkSession.range(iterations).select(F.col("id").cast("int").alias("iteration"))
+    return every.join(w.select(F.col("iteration").cast("int").alias("iteration"), "t", "p_value"),
+                      "iteration", "left"), sizes
 
 
 def aa_simulation(uc: DataFrame, a, b, k: int = 500, iterations: int = 10000, seed: int = SEED) -> DataFrame:
@@ -175,9 +177,14 @@ def aa_simulation(uc: DataFrame, a, b, k: int = 500, iterations: int = 10000, se
     return aa_simulation_with_sizes(uc, a, b, k, iterations, seed)[0]
 
 
-def aa_test(uc: DataFrame, a, b, k: int = 500, iterations: int = 10000, seed: int = SEED) -> DataFrame:
-    """Arm pool sizes and the percent of simulated tests significant at 5 % (null p = not)."""
+def aa_test(uc: DataFrame, a, b, k: int = 500, iterations: int = 10000, seed: int = SEED,
+            chart: str | None = None) -> DataFrame:
+    """Arm pool sizes and the percent of simulated tests significant at 5 % (null p = not). The
+    histogram of the p-values is written to the folder ``chart``, if given."""
     sim, sizes = aa_simulation_with_sizes(uc, a, b, k, iterations, seed)
+    if chart:
+        sim = materialize(sim)
+        aa_pvalue_histogram(sim).write.mode("overwrite").parquet(chart)
     return sim.agg(
         F.count("*").alias("iterations"),
         (F.lit(100.0) * F.avg(F.coalesce(F.col("p_value") <= 0.05, F.lit(False)).cast("double"))).alias("fpr_pct")
@@ -348,8 +355,10 @@ def run_aa_simulation(spark: SparkSession, tables_dir: str, arms=AA_ARMS, days=A
 
 
 def run_aa_test(spark: SparkSession, tables_dir: str, arms=AA_ARMS, days=AA_DAYS,
-                k: int = 500, iterations: int = 10000, seed: int = SEED) -> DataFrame:
-    return aa_test(_uc(spark, tables_dir, arms, days), *arms, k=k, iterations=iterations, seed=seed)
+                k: int = 500, iterations: int = 10000, seed: int = SEED,
+                chart: str | None = None) -> DataFrame:
+    return aa_test(_uc(spark, tables_dir, arms, days), *arms, k=k, iterations=iterations, seed=seed,
+                   chart=chart or new_run_dir(spark, "aa_test"))
 
 
 def run_aa_pvalue_histogram(spark: SparkSession, tables_dir: str, arms=AA_ARMS, days=AA_DAYS,

@@ -19,6 +19,7 @@ from pulseboard.functions.metrics import feed_measures, ratio, views
 from pulseboard.functions.time import (in_days, in_range, parse_as_of, slot_floor, slot_start,
                                        today, utc_date, yesterday)
 from pulseboard.plans.defaults import DAILY_AS_OF, LIVE_AS_OF
+from pulseboard.session import new_run_dir
 from pulseboard.sources.tables import load
 
 
@@ -84,7 +85,8 @@ def feed_intraday(feed: DataFrame, as_of) -> DataFrame:
     """
     t = today(as_of)
     now = parse_as_of(as_of)
-    end = slot_floor(now) + dt.timedelta(minutes=15)
+    # The slot that starts at the very instant of the run has not begun to fill.
+    end = slot_floor(now - dt.timedelta(microseconds=1)) + dt.timedelta(minutes=15)
     start = dt.datetime(t.year, t.month, t.day, tzinfo=dt.timezone.utc)
     week_ago = start - dt.timedelta(days=7)
     day_ago = start - dt.timedelta(days=1)
@@ -124,8 +126,12 @@ def run_feed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_history(load(spark, tables_dir).feed)
 
 
-def run_feed_report(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) -> DataFrame:
-    return feed_report(load(spark, tables_dir).feed, as_of).message
+def run_feed_report(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF,
+                    chart: str | None = None) -> DataFrame:
+    """The report message; the rows of its charts are written to the folder ``chart``."""
+    report = feed_report(load(spark, tables_dir).feed, as_of)
+    report.trend.write.mode("overwrite").parquet(chart or new_run_dir(spark, "feed_report"))
+    return report.message
 
 
 def run_feed_intraday(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> DataFrame:

@@ -29,8 +29,8 @@ from pulseboard.functions.time import in_days, parse_day, utc_date, yesterday
 from pulseboard.operators.slices import slice_metrics
 from pulseboard.plans.defaults import DAILY_AS_OF
 from pulseboard.session import materialize, new_run_dir
-from pulseboard.sources.sinks import (conform, done_units, mark_done, overwrite_partitions,
-                                      read_partitioned)
+from pulseboard.sources.sinks import (clear_partitions, conform, done_units, mark_done,
+                                      overwrite_partitions, read_if_there, read_partitioned)
 from pulseboard.sources.tables import load
 
 CELL = ["gender", "age_categories", "os"]
@@ -206,9 +206,17 @@ def daily_mart_clean(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     return daily_mart_clean_rows(feed, messages, d, d)
 
 
-def write_mart(rows: DataFrame, target: str) -> None:
-    """Write mart rows into ``target``, replacing exactly the days they cover."""
-    overwrite_partitions(conform(rows, MART_SCHEMA), target)
+def write_mart(rows: DataFrame, target: str, days: list[dt.date]) -> None:
+    """Write the mart rows of ``days`` into ``target``, replacing what it has of those days; a day
+    that has no rows any more is emptied."""
+    spark = rows.sparkSession
+    rows = materialize(conform(rows, MART_SCHEMA))
+    stored = read_if_there(spark, target, MART_SCHEMA).filter(
+        F.col("event_date").isin(days))
+    stale = stored.select("event_date").distinct().join(rows, "event_date", "left_anti")
+    emptied = [r.event_date for r in stale.collect()]
+    overwrite_partitions(rows, target)
+    clear_partitions(spark, target, MART_SCHEMA, emptied)
 
 
 def read_mart(spark: SparkSession, target: str) -> DataFrame:
@@ -218,8 +226,15 @@ def read_mart(spark: SparkSession, target: str) -> DataFrame:
 def event_day_bounds(feed: DataFrame, messages: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last UTC date with any feed or message row (two scalars to the driver)."""
     both = feed.select("time").unionByName(messages.select("time"))
-    row = both.agg(F.min("time").alias("lo"), F.max("time").alias("hi")).collect()[0]
-    return row.lo.date(), row.hi.date()
+    row = both.agg(utc_date(F.min("time")).alias("lo"), utc_date(F.max("time")).alias("hi")).first()
+    return row.lo, row.hi
+
+
+def events_per_day(feed: DataFrame, messages: DataFrame, first: dt.date, last: dt.date) -> dict:
+    """Number of feed and message rows of each day that has any."""
+    both = feed.select("time").unionByName(messages.select("time"))
+    rows = both.filter(in_days("time", first, last)).groupBy(utc_date("time").alias("day")).count()
+    return {r["day"]: r["count"] for r in rows.collect()}
 
 
 def daily_mart_backfill(feed: DataFrame, messages: DataFrame, target: str,
@@ -228,7 +243,8 @@ def daily_mart_backfill(feed: DataFrame, messages: DataFrame, target: str,
 
     Days are processed in chunks of ``days_per_job`` (one distributed job each). A chunk is
     recorded as done only after its partitions are committed, so a restart after a stop skips
-    finished chunks and recomputes an interrupted one, whose partitions are then replaced.
+    finished chunks and recomputes an interrupted one, whose partitions are then replaced. The
+    record names the chunk's number of events, so a chunk that has got more is computed again.
     """
     spark = feed.sparkSession
     if first_day is None or last_day is None:
@@ -238,12 +254,15 @@ def daily_mart_backfill(feed: DataFrame, messages: DataFrame, target: str,
     first, last = parse_day(first_day), parse_day(last_day)
     progress = f"{target.rstrip('/')}_progress"
     done = done_units(spark, progress)
+    events = events_per_day(feed, messages, first, last)
     start = first
     while start <= last:
         end = min(last, start + dt.timedelta(days=days_per_job - 1))
-        unit = f"{start.isoformat()}..{end.isoformat()}"
+        days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+        n_events = sum(events.get(day, 0) for day in days)
+        unit = f"{start.isoformat()}..{end.isoformat()}:{n_events}"
         if unit not in done:
-            write_mart(daily_mart_rows(feed, messages, start, end), target)
+            write_mart(daily_mart_rows(feed, messages, start, end), target, days)
             mark_done(spark, progress, [unit])
         start = end + dt.timedelta(days=1)
     return read_mart(spark, target).filter(
@@ -270,7 +289,7 @@ def run_daily_mart(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF, targ
     """Compute yesterday's mart, write the day into ``target`` and return the written day."""
     t = load(spark, tables_dir)
     target = target or new_run_dir(spark, "daily_mart")
-    write_mart(daily_mart(t.feed, t.messages, as_of), target)
+    write_mart(daily_mart(t.feed, t.messages, as_of), target, [yesterday(as_of)])
     d = yesterday(as_of)
     return read_mart(spark, target).filter(F.col("event_date") == F.lit(d))
 
@@ -279,7 +298,7 @@ def run_daily_mart_clean(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF
                          target: str | None = None) -> DataFrame:
     t = load(spark, tables_dir)
     target = target or new_run_dir(spark, "daily_mart_clean")
-    write_mart(daily_mart_clean(t.feed, t.messages, as_of), target)
+    write_mart(daily_mart_clean(t.feed, t.messages, as_of), target, [yesterday(as_of)])
     d = yesterday(as_of)
     return read_mart(spark, target).filter(F.col("event_date") == F.lit(d))
 

@@ -3,8 +3,8 @@
 A row is rejected (quarantined with a reason) when a required column is null or, for feed
 actions, when the action is not exactly 'view' or 'like'. Good rows identical in every
 column collapse to one (at-least-once delivery repeats them). Stored values are kept as they
-are: no trimming or case folding. Both outputs are written with dynamic partition overwrite,
-so a rerun over the same input replaces the days it covers instead of appending them again.
+are: no trimming or case folding. New rows are merged into the days they touch, so files can be
+ingested one by one, in any order and more than once, with the same result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pulseboard.functions.metrics import LIKE, VIEW
 from pulseboard.functions.time import utc_date
-from pulseboard.sources.sinks import overwrite_partitions
+from pulseboard.sources.sinks import done_units, mark_done, merge_partitions
 from pulseboard.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
 
 VALID_ACTIONS = [VIEW, LIKE]
@@ -71,11 +71,22 @@ def ingest(raw: DataFrame, spec: IngestSpec, target: str, quarantine: str) -> Da
     """Validate, collapse repeats and write ``raw`` into ``target`` (good) and ``quarantine``
     (bad, with reason); returns the clean rows read back from ``target``."""
     good, bad = split_rows(raw, spec)
-    overwrite_partitions(good, target)
-    overwrite_partitions(bad, quarantine)
+    merge_partitions(good, target)
+    merge_partitions(bad, quarantine)
     return read_clean(raw.sparkSession, target, spec)
 
 
+def ingest_new_files(raw: DataFrame, spec: IngestSpec, target: str, quarantine: str,
+                     progress: str) -> DataFrame:
+    """Ingest the files behind ``raw`` that ``progress`` does not list yet; returns all clean rows."""
+    spark = raw.sparkSession
+    fresh = sorted(set(raw.inputFiles()) - done_units(spark, progress))
+    if fresh:
+        ingest(spark.read.schema(spec.schema).parquet(*fresh), spec, target, quarantine)
+        mark_done(spark, progress, fresh)
+    return read_clean(spark, target, spec)
+
+
 def read_clean(spark: SparkSession, target: str, spec: IngestSpec) -> DataFrame:
     schema = clean_schema(spec)
     return spark.read.schema(schema).parquet(target).select(*[f.name for f in schema.fields])

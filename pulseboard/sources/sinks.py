@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.session import materialize
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema`` (column order and types), failing on a missing column."""
@@ -37,6 +40,45 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table under ``path``, or an empty frame of ``schema`` while nothing was written."""
+    try:
+        return read_partitioned(spark, path, schema)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def merge_partitions(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
+    """Add the rows of ``df`` to the partitions they touch, each distinct row once.
+
+    Stored rows of those partitions stay, so rows may arrive in any order and any number of
+    times; other partitions are not rewritten. The merged rows are kept in the shared folder
+    before they replace the partitions that they were read from.
+    """
+    spark, schema = df.sparkSession, df.schema
+    stored = read_if_there(spark, path, schema)
+    df = df.distinct()
+    if not stored.isEmpty():
+        df = materialize(df)
+        touched = [r[0] for r in df.select(partition_col).distinct().collect()]
+        same = F.col(partition_col).isin([d for d in touched if d is not None])
+        if None in touched:
+            same = same | F.col(partition_col).isNull()
+        df = materialize(stored.filter(same).unionByName(df).distinct())
+    overwrite_partitions(df, path, partition_col)
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, days: list,
+                     partition_col: str = "event_date") -> None:
+    """Replace the partitions of ``days`` by empty ones."""
+    columns = T.StructType([f for f in schema.fields if f.name != partition_col])
+    for day in days:
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(
+            f"{path}/{partition_col}={day}")
+
+
 PROGRESS_SCHEMA = T.StructType([T.StructField("unit", T.StringType())])
 
 

@@ -3,22 +3,20 @@ newly closed slots are judged against rolling bounds, writing alerts keyed by (m
 
 Each micro-batch writes its slots and its judgements into folders named by batch id with
 overwrite, so a batch replayed after a failure replaces its own output. The judgement reads
-the slot table back over a trailing window (enough slots for the quartiles and smoothing)
+the slots before the batch that quartiles and smoothing need, however long ago they were,
 and uses only slots up to each judged one, as ``alerts_backtest`` does.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.plans.anomaly import judge_trailing
+from pulseboard.plans.anomaly import PREVIOUS_SLOTS, SMOOTH, judge_trailing
 from pulseboard.streaming.slots import DELAY, SLOT_SCHEMA, closed_slot_metrics
 
-TRAILING = dt.timedelta(hours=48)
+TRAILING = PREVIOUS_SLOTS + SMOOTH  # slots before a judged one that its bounds can depend on
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
@@ -30,7 +28,7 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def alert_sink(output: str, trailing: dt.timedelta = TRAILING):
+def alert_sink(output: str, trailing: int = TRAILING):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.select(*[f.name for f in SLOT_SCHEMA.fields]).persist()
@@ -41,7 +39,9 @@ def alert_sink(output: str, trailing: dt.timedelta = TRAILING):
             new.write.mode("overwrite").parquet(f"{output}/slots/batch_id={batch_id}")
             slots = spark.read.schema(SLOT_SCHEMA).parquet(f"{output}/slots")
             # the judged range plus the trailing slots its bounds need
-            context = slots.filter((F.col("ts") >= F.lit(bounds[0] - trailing)) & (F.col("ts") <= F.lit(bounds[1])))
+            before = slots.filter(F.col("ts") < F.lit(bounds[0])).orderBy(F.desc("ts")).limit(trailing)
+            since = before.agg(F.min("ts")).first()[0] or bounds[0]
+            context = slots.filter(F.col("ts").between(F.lit(since), F.lit(bounds[1])))
             judged = judge_trailing(context)
             fresh = judged.join(new.select("ts"), "ts", "left_semi")
             fresh.select(*[f.name for f in ALERT_SCHEMA.fields]).write.mode("overwrite") \

@@ -62,7 +62,7 @@ def mart_batch_sink(store: str, mart_target: str):
         feed = _read_raw(spark, store, "feed_actions", FEED_SCHEMA, days)
         msgs = _read_raw(spark, store, "message_actions", MESSAGE_SCHEMA, days)
         fresh = daily_mart_rows(feed, msgs, min(days), max(days)).filter(F.col("event_date").isin(*days))
-        write_mart(fresh, mart_target)
+        write_mart(fresh, mart_target, days)
     return handle
 
 

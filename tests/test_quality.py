@@ -32,7 +32,7 @@ def test_ingest_matches_sql_and_is_idempotent(spark, sf_dir, con, tmp_path):
     assert again.count() == first_count
     bad = ing.read_quarantine(spark, quar, ing.FEED_INGEST)
     raw = load(spark, sf_dir).feed
-    assert bad.count() == raw.filter(~F.col("action").isin("view", "like")).count()
+    assert bad.count() == raw.filter(~F.col("action").isin("view", "like")).distinct().count()
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"unknown_action", "null_time", "null_user_id"}
     msgs = quality.run_ingest_message_actions(spark, sf_dir, str(tmp_path / "m"), str(tmp_path / "mq"))
     assert_same(msgs, con, quality.INGEST_MESSAGE_ACTIONS_SQL)
