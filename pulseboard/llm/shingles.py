@@ -117,19 +117,14 @@ def pack(keys: np.ndarray, docs: np.ndarray, hashes: np.ndarray, n: int,
                            names=["bucket", "keys", "sizes", "hashes", "anchors"])
 
 
-def by_key(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """One row for each key, with its distinct hashes."""
+def distinct_pairs(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Distinct rows (key, hash)."""
     order = np.lexsort((hashes, keys))
     keys, hashes = keys[order], hashes[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1])
-    keys, hashes = keys[new], hashes[new]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else []
-    offsets = np.append(first, len(keys)).astype(np.int32) * 8
-    values = pa.Array.from_buffers(pa.binary(), len(first), [
-        None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(hashes.astype(np.uint64).tobytes())])
-    return pa.record_batch([pa.array(keys[first] if len(keys) else [], pa.int64()), values],
-                           names=["key", "hashes"])
+    return pa.record_batch([pa.array(keys[new]), pa.array(hashes[new].view(np.int64))],
+                           names=["key", "hash"])
 
 
 def meeting(packed: DataFrame, n: int, found: Callable[..., pa.RecordBatch], schema: str,

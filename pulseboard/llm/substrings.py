@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pulseboard.llm.shingles import (PACKED, by_key, meeting, n_buckets, pack, pieces, windows,
-                                     word_hashes)
+from pulseboard.llm.shingles import (PACKED, distinct_pairs, meeting, n_buckets, pack, pieces,
+                                     windows, word_hashes)
 from pulseboard.llm.tables import read_table
 
 WINDOW = 35
@@ -36,15 +36,15 @@ def _repeated(keys: np.ndarray, hashes: np.ndarray, anchors: np.ndarray) -> pa.R
     values, times = np.unique(hashes, return_counts=True)
     values = np.intersect1d(values[times > 1], anchors)
     hit = np.isin(hashes, values)
-    return by_key(keys[hit], hashes[hit])
+    return distinct_pairs(keys[hit], hashes[hit])
 
 
-def _of_text(hits: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(b"".join(hits.as_py() or []), np.uint64)
+def _of_text(hits: pa.ListScalar) -> np.ndarray:
+    return hits.values.to_numpy().view(np.uint64)
 
 
 def _collected(found: DataFrame, name: str) -> DataFrame:
-    return found.groupBy("key").agg(F.collect_list("hashes").alias(name)).withColumnRenamed(
+    return found.groupBy("key").agg(F.collect_list("hash").alias(name)).withColumnRenamed(
         "key", "__key")
 
 
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
                            hashes[sent], n, anchor[sent], exact=False)
 
     hits = _collected(meeting(keyed.select("__key", text).mapInArrow(blocks, PACKED), n, _repeated,
-                              "key long, hashes binary", exact=False), "__hits")
+                              "key long, hash long", exact=False), "__hits")
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +93,7 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     # With all columns, so that the join at the end can use the same shuffle of the texts.
     candidates = keyed.join(hits, "__key").mapInArrow(extended, PACKED)
-    repeats = _collected(meeting(candidates, n, _repeated, "key long, hashes binary"), "__repeats")
+    repeats = _collected(meeting(candidates, n, _repeated, "key long, hash long"), "__repeats")
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
     def without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
