@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions import text
-from pulseboard.functions.time import in_days, utc_date, yesterday
+from pulseboard.functions.time import in_days, ts_lit, utc_date, yesterday
 from pulseboard.plans.defaults import DAILY_AS_OF
 from pulseboard.plans.feed import feed_trend
 from pulseboard.session import new_run_dir
@@ -47,7 +47,7 @@ def dau_by_day(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 
 def new_users_by_day(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Users whose first row over all history falls on each day of ``[first, last]``."""
-    firsts = first_seen_days(events)
+    firsts = first_seen_days(events.filter(F.col("time") < ts_lit(last + dt.timedelta(days=1))))
     return (firsts.filter(F.col("first_date").between(F.lit(first), F.lit(last)))
                   .groupBy(F.col("first_date").alias("day"))
                   .agg(F.count("*").alias("new_users")))
