@@ -1,10 +1,9 @@
-"""Benchmark items inside documents: SimHash windows, a Hamming index, then exact similarity.
+"""Benchmark items inside documents: an index of telling shingles, then exact similarity.
 
-Windows sized to the shortest item slide over every document and get a 60-bit SimHash of their
-words. Items have the same for windows at their beginning and end. Fingerprints that differ in
-three bits or fewer agree on one of four 15-bit blocks at least, so an index of blocks finds all of
-them. Of each candidate, the item and the words at its place are compared by five-word shingles,
-weighted by their length.
+A shingle is five words in a row, and weighs as much as it is long. A passage as similar as asked
+for holds so much of an item that it can't miss all of any shingles that weigh more than the rest.
+So a few shingles of each item are enough to find every place in question. There, all runs of
+words that could be the item are compared with it.
 """
 
 from __future__ import annotations
@@ -15,57 +14,56 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pulseboard.llm.tables import kept, let, read_table, words
 
-PARTS = 4  # of a window; windows start at every part
-MOST_WORDS = 12  # of a window, so that a bit's votes fit into four bits
 LEAST_WORDS = 6  # of an item; shorter ones are everyday phrases and are left out
-RADIUS = 3  # bits
 SHINGLE = 5
 SIMILAR = 0.8
-VOTES = 0x0111111111111111  # one in each group of four bits; the sign stays free
+BLOCKS, BITS = 4, 16  # of a shingle's hash
 
 
-def _total(values: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, values)
+def _block(value: Column, i: int) -> Column:
+    return (F.shiftrightunsigned(value, BITS * i).bitwiseAND(F.lit((1 << BITS) - 1))).cast("int")
 
 
-def fingerprints(tokens: Column, step: int) -> Column:
-    """SimHash of the windows of ``PARTS * step`` words that start at every ``step``-th word."""
-    def votes(hashes: Column, part: Column) -> Column:
-        """How many words of a part have each bit: fifteen counters in each of four numbers."""
-        own = [F.get(hashes, part * step + k) for k in range(step)]
-        return F.array(*[_total([F.shiftrightunsigned(h, bit).bitwiseAND(F.lit(VOTES))
-                                 for h in own]) for bit in range(4)])
+def _shingles(tokens: Column) -> Column:
+    """All shingles of a text of five words or more, in order."""
+    return F.transform(F.sequence(F.lit(1), F.size(tokens) - SHINGLE + 1),
+                       lambda i: F.array_join(F.slice(tokens, i, SHINGLE), " "))
 
-    def majority(parts: Column, first: Column) -> Column:
-        own = [F.get(parts, first + k) for k in range(PARTS)]
-        # The top bit of a counter is set once more than half of the words have voted.
-        spare = F.lit((7 - PARTS * step // 2) * VOTES)
-        bits = [F.shiftleft(F.shiftrightunsigned(_total([p[bit] for p in own]) + spare, 3)
-                            .bitwiseAND(F.lit(VOTES)), bit) for bit in range(4)]
-        return reduce(Column.bitwiseOR, bits)
 
-    def of_parts(hashes: Column) -> Column:
-        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(hashes) / step).cast("int") - 1),
-                            lambda part: votes(hashes, part))
-        return let(parts, lambda p: F.transform(F.sequence(F.lit(0), F.size(p) - PARTS),
-                                                lambda first: majority(p, first)))
+def _weight(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.length(s))
 
-    return F.when(F.size(tokens) >= PARTS * step,
-                  let(F.transform(tokens, lambda w: F.xxhash64(w)), of_parts))
 
+def _telling(shingles: Column, weight: Column) -> Column:
+    """The longest shingles of an item, as many as no similar passage can be without."""
+    by_length = F.transform(F.reverse(F.array_sort(F.transform(
+        shingles, lambda s: F.struct(F.length(s).alias("length"), s.alias("shingle"))))),
+        lambda s: s["shingle"])
+    return F.aggregate(
+        by_length, F.struct(F.lit(0).alias("weight"),
+                            F.array().cast("array<string>").alias("shingles")),
+        lambda done, s: F.when(done["weight"] <= (1 - SIMILAR) * weight + 1e-6, F.struct(
+            (done["weight"] + F.length(s)).alias("weight"),
+            F.array_append(done["shingles"], s).alias("shingles"))).otherwise(done))["shingles"]
 
-def _block(fingerprint: Column, i: int) -> Column:
-    return F.shiftrightunsigned(fingerprint, 15 * i).bitwiseAND(F.lit(0x7FFF)).cast("int")
 
+def _best(near: Column, lead: Column) -> Column:
+    """The highest similarity of an item with as many words of ``near``, over all runs of words
+    that have their first telling shingle at ``lead``."""
+    n_shingles = F.size("item_words") - SHINGLE + 1
 
-def _shingles(tokens: Column) -> Column:
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(tokens) - SHINGLE + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(tokens, i, SHINGLE), " ")))
+    def similarity(theirs: Column) -> Column:
+        return let(_weight(F.array_intersect("own", theirs)),
+                   lambda common: common / (F.col("weight") + _weight(theirs) - common))
 
+    def over_starts(shingles: Column) -> Column:
+        earlier = F.filter(F.sequence(F.lit(0), lead), lambda i: (i < lead) & F.array_contains(
+            F.col("telling"), F.get(shingles, i)))
+        first = F.greatest(lead - n_shingles + 1, F.coalesce(F.array_max(earlier) + 1, F.lit(0)))
+        return F.array_max(F.transform(F.sequence(first, lead), lambda start: let(
+            F.array_distinct(F.slice(shingles, start + 1, n_shingles)), similarity)))
 
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.length(s))
+    return let(_shingles(near), over_starts)
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
@@ -73,59 +71,46 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """(``key``, ``item_key``, ``similarity``) for each item that a document contains.
 
     Case is ignored. An item is contained if as many words in a row have a weighted Jaccard
-    similarity of 0.8 or more with it. Null and empty texts contain nothing, items of fewer than
-    six words are not looked for, and repeated keys give one row with the highest similarity.
-    A changed copy is sure to be found if it keeps a run of unchanged words of the shortest item's
-    length; others are found unless the change moves more than three bits of each fingerprint.
+    similarity of 0.8 or more with it; all such items are found, wherever their words were changed.
+    Null and empty texts contain nothing, items of fewer than six words are not looked for, and
+    repeated keys give one row with the highest similarity.
     """
-    listed = kept(items.select(F.col(item_key).alias("item"),
-                               words(F.lower(item_text)).alias("item_words"))
-                  .where(F.size("item_words") >= LEAST_WORDS), "decontamination")
-    sizes = listed.agg(F.min(F.size("item_words")), F.max(F.size("item_words"))).first()
-    shortest, longest = sizes[0] or LEAST_WORDS, sizes[1] or LEAST_WORDS
-    step = max(s for s in range(1, MOST_WORDS // PARTS + 1) if (PARTS + 1) * s - 1 <= shortest
-               or s == 1)
-    last = F.size("item_words") - PARTS * step
-    starts = F.array(*[F.lit(i) for i in range(step)], *[last - i for i in range(step)])
-    index = kept(
-        listed.select("item", "item_words", F.explode(F.array_distinct(F.filter(
-            starts, lambda i: i.between(0, last)))).alias("offset"))
-        .select("item", "offset", fingerprints(F.slice("item_words", F.col("offset") + 1,
-                                                       PARTS * step), step)[0].alias("wanted"))
-        .select("*", F.posexplode(F.array(*[_block(F.col("wanted"), i) for i in range(4)]))
-                .alias("place", "block")), "decontamination")
-    # Flags of the 32,768 values that each block can have, whatever the number of items.
-    flags = [bytearray(1 << 15) for _ in range(4)]
-    for row in index.select("place", "block").distinct().collect():
-        flags[row.place][row.block] = 1
+    listed = kept(
+        items.select(F.col(item_key).alias("item"), words(F.lower(item_text)).alias("item_words"))
+        .where(F.size("item_words") >= LEAST_WORDS)
+        .withColumn("own", F.array_distinct(_shingles(F.col("item_words"))))
+        .withColumn("weight", _weight(F.col("own")))
+        .withColumn("telling", _telling(F.col("own"), F.col("weight"))), "decontamination")
+    longest = listed.agg(F.max(F.size("item_words"))).first()[0] or LEAST_WORDS
+    index = kept(listed.select("*", F.explode("telling").alias("shingle")).withColumn(
+        "hash", F.xxhash64(F.split("shingle", " "))).drop("shingle"), "decontamination")
+    # Flags of the values that each block of a hash can have, whatever the number of items.
+    flags = [bytearray(1 << BITS) for _ in range(BLOCKS)]
+    for row in (index.select(F.posexplode(F.array(*[_block(F.col("hash"), i)
+                                                    for i in range(BLOCKS)])))
+                .distinct().collect()):
+        flags[row.pos][row.col] = 1
     tables = [F.lit(bytes(f)) for f in flags]
 
-    def known(fingerprint: Column) -> Column:
-        return reduce(Column.__or__, [F.substring(t, _block(fingerprint, i) + 1, F.lit(1))
-                                      == F.lit(b"\x01") for i, t in enumerate(tables)])
-
-    tokens = F.col("tokens")
-    seen = (docs.select(F.col(key).alias("doc"), words(F.lower(text)).alias("tokens"))
-            .withColumn("prints", fingerprints(tokens, step))
-            .select("doc", F.explode(let(F.col("prints"), lambda prints: F.filter(F.transform(
-                prints, lambda p, i: F.when(known(p), F.struct(
-                    p.alias("print"), F.least(i * step, F.lit(longest)).alias("lead"),
-                    F.slice(tokens, F.greatest(i * step - longest, F.lit(0)) + 1,
-                            2 * longest).alias("near")))),
-                lambda window: window.isNotNull()))).alias("window"))
-            .select("doc", "window.*")
-            .select("*", F.posexplode(F.array(*[_block(F.col("print"), i) for i in range(4)]))
-                    .alias("place", "block")))
-    candidates = (seen.join(index, ["place", "block"])
-                  .where(F.bit_count(F.col("print").bitwiseXOR(F.col("wanted"))) <= RADIUS)
-                  .join(listed, "item"))
-    there = F.slice("near", F.greatest(F.col("lead") - F.col("offset"), F.lit(0)) + 1,
-                    F.size("item_words"))
-    common = _weight(F.array_intersect("own", "theirs"))
-    return (candidates.select("doc", "item", _shingles(F.col("item_words")).alias("own"),
-                              _shingles(there).alias("theirs"))
-            .select("doc", "item", (common / (_weight(F.col("own")) + _weight(F.col("theirs"))
-                                              - common)).alias("similarity"))
+    def known(value: Column) -> Column:
+        return reduce(Column.__and__, [F.substring(t, _block(value, i) + 1, F.lit(1))
+                                       == F.lit(b"\x01") for i, t in enumerate(tables)])
+
+    def hits(tokens: Column) -> Column:
+        """Places of shingles that can be in the index, with the words around them."""
+        hashes = F.transform(F.sequence(F.lit(1), F.size(tokens) - SHINGLE + 1),
+                             lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE)))
+        found = F.filter(F.transform(hashes, lambda h, i: F.when(known(h), F.struct(
+            h.alias("hash"), F.least(i, F.lit(longest)).alias("lead"),
+            F.slice(tokens, F.greatest(i - longest, F.lit(0)) + 1, 2 * longest).alias("near")))),
+            lambda hit: hit.isNotNull())
+        return F.when(F.size(tokens) >= SHINGLE, found)
+
+    seen = (docs.select(F.col(key).alias("doc"),
+                        F.explode(let(words(F.lower(text)), hits)).alias("hit"))
+            .select("doc", "hit.*"))
+    return (seen.join(index, "hash")
+            .select("doc", "item", _best(F.col("near"), F.col("lead")).alias("similarity"))
             .where(F.col("similarity") >= SIMILAR)
             .groupBy(F.col("doc").alias(key), F.col("item").alias(item_key))
             .agg(F.max("similarity").alias("similarity")))

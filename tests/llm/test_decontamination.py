@@ -50,6 +50,35 @@ def test_items_are_found(spark):
     assert decontamination.find_items(docs.where("false"), table).count() == 0
 
 
+def test_copies_with_several_changes_are_found(spark):
+    """Made-up items and copies with up to four changed, added or missing words at any place."""
+    rng = random.Random(5)
+    vocabulary = [a + b * n for a in "bcdfglmnrst" for b in "aeiou" for n in (1, 2, 5)]
+    items = [rng.choices(vocabulary, k=n) for n in (6, 12, 15, 16, 24, 24, 40, 59, 100, 200)]
+    texts = []
+    for item in items:
+        for changes in (1, 2, 2, 2, 3, 4) * 3:
+            copy = list(item)
+            for _ in range(changes):
+                at = rng.choice([0, len(copy) - 1, rng.randrange(len(copy))])
+                copy[at:at + 1] = rng.choice([["x"], ["x"], [copy[at], "x"], []])
+            texts.append(rng.choices(vocabulary, k=rng.randrange(30)) + copy
+                         + rng.choices(vocabulary, k=rng.randrange(30)))
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            best = max(similarity(text[s:s + len(item)], item) for s in range(len(text)))
+            if best >= 0.8:
+                expected[d, i] = round(best, 9)
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id): round(r.similarity, 9)
+             for r in decontamination.find_items(docs, table).collect()}
+    assert found == expected and len(expected) > 50
+
+
 def test_whole_items_in_documents(spark, sf_dir):
     docs, items = (read_table(spark, sf_dir, t) for t in ("documents", "benchmark"))
     texts = items.collect()
