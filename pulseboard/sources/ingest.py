@@ -10,6 +10,7 @@ ingested one by one, in any order and more than once, with the same result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,21 @@ def ingest(raw: DataFrame, spec: IngestSpec, target: str, quarantine: str) -> Da
 
 def ingest_new_files(raw: DataFrame, spec: IngestSpec, target: str, quarantine: str,
                      progress: str) -> DataFrame:
-    """Ingest the files behind ``raw`` that ``progress`` does not list yet; returns all clean rows."""
+    """Ingest the files behind ``raw`` that ``progress`` does not list yet; returns all clean rows.
+
+    A file is known by its path, time of change and length, so one that was replaced is read again.
+    """
     spark = raw.sparkSession
-    fresh = sorted(set(raw.inputFiles()) - done_units(spark, progress))
+    done, fresh = done_units(spark, progress), {}
+    for row in raw.select("_metadata.file_path", "_metadata.file_modification_time",
+                          "_metadata.file_size").distinct().collect():
+        unit = f"{row.file_path} {row.file_modification_time.timestamp()} {row.file_size}"
+        if unit not in done:
+            fresh[unit] = unquote(row.file_path)
     if fresh:
-        ingest(spark.read.schema(spec.schema).parquet(*fresh), spec, target, quarantine)
-        mark_done(spark, progress, fresh)
+        ingest(spark.read.schema(spec.schema).parquet(*sorted(fresh.values())), spec, target,
+               quarantine)
+        mark_done(spark, progress, sorted(fresh))
     return read_clean(spark, target, spec)
 
 

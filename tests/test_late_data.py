@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,19 @@ def test_control_arm_without_views(spark):
 
 def test_alert_context_reaches_back_by_rows():
     assert TRAILING >= anomaly.PREVIOUS_SLOTS + anomaly.SMOOTH // 2
+
+
+def test_replaced_file_is_ingested_again(spark, events, tmp_path):
+    source = tmp_path / "raw files" / "feed_actions.parquet"
+    source.parent.mkdir()
+
+    def run_over(name, *parts):
+        events(*parts).coalesce(1).write.mode("overwrite").parquet(str(tmp_path / name))
+        shutil.copy(next((tmp_path / name).glob("part-*")), source)
+        return [ing.ingest_new_files(
+            spark.read.schema(FEED_SCHEMA).parquet(str(source)), ing.FEED_INGEST,
+            *[str(tmp_path / table) for table in ("clean", "bad", "progress")]).count()
+            for _ in range(2)]
+
+    assert run_over("old", event(1), event(2)) == [2, 2]
+    assert run_over("new", event(2), event(3), event(4)) == [4, 4]
