@@ -39,9 +39,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their size, and the words that the mix takes of each."""
+    """The documents of the mix with their size and the words taken of each: more than its size
+    where a document is repeated. Documents without words stay."""
     sized = docs.withColumn("size", n_words(F.col("text")))
-    return mixing.mix_sources(sized)
+    return mixing.mix_sources(sized).where("not (taken <=> 0 and size > 0)")
 
 
 STAGES = [

@@ -16,3 +16,4 @@ def test_pipeline(spark, data_root):
     assert len({r.text for r in rows.values()}) == len(rows)
     assert not any("@mail" in (r.text or "") for r in rows.values())
     assert all(0 <= r.taken <= 2 * r.size for r in rows.values())
+    assert all(r.taken > 0 or r.size == 0 for r in rows.values())
