@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from pulseboard.functions.metrics import LIKE, VIEW
 from pulseboard.functions.time import utc_date
-from pulseboard.sources.sinks import done_units, mark_done, merge_partitions
+from pulseboard.sources.sinks import done_units, mark_done, merge_partitions, read_if_there
 from pulseboard.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
 
 VALID_ACTIONS = [VIEW, LIKE]
@@ -85,11 +85,12 @@ def ingest_new_files(raw: DataFrame, spec: IngestSpec, target: str, quarantine:
     """
     spark = raw.sparkSession
     done, fresh = done_units(spark, progress), {}
-    for row in raw.select("_metadata.file_path", "_metadata.file_modification_time",
-                          "_metadata.file_size").distinct().collect():
-        unit = f"{row.file_path} {row.file_modification_time.timestamp()} {row.file_size}"
+    paths = [unquote(path) for path in raw.inputFiles()]  # listed without reading any event
+    files = spark.read.format("binaryFile").load(paths).drop("content").collect() if paths else []
+    for file in files:
+        unit = f"{file.path} {file.modificationTime.timestamp()} {file.length}"
         if unit not in done:
-            fresh[unit] = unquote(row.file_path)
+            fresh[unit] = unquote(file.path)
     if fresh:
         ingest(spark.read.schema(spec.schema).parquet(*sorted(fresh.values())), spec, target,
                quarantine)
@@ -98,10 +99,9 @@ def ingest_new_files(raw: DataFrame, spec: IngestSpec, target: str, quarantine:
 
 
 def read_clean(spark: SparkSession, target: str, spec: IngestSpec) -> DataFrame:
-    schema = clean_schema(spec)
-    return spark.read.schema(schema).parquet(target).select(*[f.name for f in schema.fields])
+    """The clean rows ingested so far; none before the first good row."""
+    return read_if_there(spark, target, clean_schema(spec))
 
 
 def read_quarantine(spark: SparkSession, quarantine: str, spec: IngestSpec) -> DataFrame:
-    schema = quarantine_schema(spec)
-    return spark.read.schema(schema).parquet(quarantine).select(*[f.name for f in schema.fields])
+    return read_if_there(spark, quarantine, quarantine_schema(spec))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +56,38 @@ def merge_partitions(df: DataFrame, path: str, partition_col: str = "event_date"
     """Add the rows of ``df`` to the partitions they touch, each distinct row once.
 
     Stored rows of those partitions stay, so rows may arrive in any order and any number of
-    times; other partitions are not rewritten. The merged rows are kept in the shared folder
-    before they replace the partitions that they were read from.
+    times; other partitions are not rewritten. The merged partitions are first written whole to a
+    journal in the table's folder and then put in place. Replacing a folder is not atomic, so the
+    next merge finishes one that stopped in between.
     """
     spark, schema = df.sparkSession, df.schema
+    journal = f"{path}/_merges"  # readers of the table skip names that begin with an underscore
+    finish_merges(spark, path, schema, partition_col)
     stored = read_if_there(spark, path, schema)
     df = df.distinct()
-    if not stored.isEmpty():
-        df = materialize(df)
-        touched = [r[0] for r in df.select(partition_col).distinct().collect()]
-        same = F.col(partition_col).isin([d for d in touched if d is not None])
-        if None in touched:
-            same = same | F.col(partition_col).isNull()
-        df = materialize(stored.filter(same).unionByName(df).distinct())
-    overwrite_partitions(df, path, partition_col)
+    if stored.isEmpty():
+        overwrite_partitions(df, path, partition_col)
+        return
+    df = materialize(df)
+    touched = [r[0] for r in df.select(partition_col).distinct().collect()]
+    same = F.col(partition_col).isin([d for d in touched if d is not None])
+    if None in touched:
+        same = same | F.col(partition_col).isNull()
+    merge = uuid.uuid4().hex
+    stored.filter(same).unionByName(df).distinct().write.parquet(f"{journal}/{merge}")
+    mark_done(spark, f"{journal}/written", [merge])
+    finish_merges(spark, path, schema, partition_col)
+
+
+def finish_merges(spark: SparkSession, path: str, schema: T.StructType,
+                  partition_col: str = "event_date") -> None:
+    """Put merged partitions in place that are complete in the journal but not yet in the table."""
+    journal = f"{path}/_merges"
+    for merge in done_units(spark, f"{journal}/written") - done_units(spark, f"{journal}/placed"):
+        merged = read_if_there(spark, f"{journal}/{merge}", schema)
+        overwrite_partitions(merged, path, partition_col)
+        mark_done(spark, f"{journal}/placed", [merge])
+        merged.limit(0).write.mode("overwrite").parquet(f"{journal}/{merge}")
 
 
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, days: list,

@@ -72,10 +72,8 @@ SCHEMAS = {
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder: ``<name>.parquet`` (file or folder) or ``<name>``."""
     base = tables_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    candidate, folder = f"{base}/{name}.parquet", f"{base}/{name}"
+    return folder if os.path.isdir(folder) and not os.path.exists(candidate) else candidate
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -87,7 +87,7 @@ def late_row_sink(output: str, delay_seconds: int):
     """A foreachBatch function that keeps aside rows older than the watermark of the batch.
 
     The watermark of a batch is the latest event time of all earlier batches minus the delay,
-    the same rule the slot aggregation uses to drop rows. Each batch writes its late rows and
+    the same rule the slot aggregation uses to drop rows. Each batch writes its late rows, their count and
     its maximum time into folders named by batch id with overwrite, so a replayed batch
     replaces its own output instead of adding to it.
     """
@@ -110,6 +110,8 @@ def late_row_sink(output: str, delay_seconds: int):
             else:
                 late = rows.limit(0).withColumn("watermark", F.lit(None).cast("timestamp"))
             late.write.mode("overwrite").parquet(f"{output}/late/batch_id={batch_id}")
+            counted = late.agg(F.count("*").alias("late_rows"), F.max("watermark").alias("watermark"))
+            counted.write.mode("overwrite").parquet(f"{output}/counts/batch_id={batch_id}")
             top = rows.agg(F.max("time").alias("max_time"))
             top.coalesce(1).write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
         finally:
@@ -128,13 +130,10 @@ def stream_late_rows(stream: DataFrame, output: str, checkpoint: str,
     return spark.read.schema(schema).option("basePath", f"{output}/late").parquet(f"{output}/late")
 
 
-def late_row_counts(late: DataFrame) -> DataFrame:
-    """Late rows per batch."""
-    return late.groupBy("batch_id").agg(F.count("*").alias("late_rows"), F.min("watermark").alias("watermark"))
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def read_late_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Late rows of each batch, and the watermark that they were late for."""
+    return (spark.read.schema("batch_id long, late_rows long, watermark timestamp")
+            .option("basePath", f"{output}/counts").parquet(f"{output}/counts"))
 
 
 # DuckDB statement of the final closed-slot table: every slot ending at or before the latest

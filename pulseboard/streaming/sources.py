@@ -1,14 +1,13 @@
 """Streaming readers of the event tables.
 
-Files are read as they land in the table's location under the declared schema. A table
-stored as a single file is read through its folder with a file-name filter, so the same
-reader serves a landing folder of many files and a one-file table.
+Files are read as they land in the table's location under the declared schema. The location is
+given as a pattern that only it fits: Spark takes a plain path for a folder, but a pattern for
+either, so the same reader serves a landing folder of many files and a one-file table, on any
+storage.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.session import apply_job_conf
@@ -23,7 +22,4 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, file_name = os.path.split(path)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

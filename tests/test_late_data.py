@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.plans import anomaly, app, cohorts, daily, experiments, feed, mart
-from pulseboard.sources import ingest as ing
+from pulseboard.sources import ingest as ing, sinks
 from pulseboard.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
 from pulseboard.streaming.alerts import TRAILING
 
@@ -48,6 +48,22 @@ def test_files_can_be_ingested_in_any_order(spark, events, tmp_path):
     assert [len(t) for t in once] == [4, 2]
 
 
+def test_merge_that_stopped_is_finished(spark, events, tmp_path, monkeypatch):
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    ing.ingest(events(event(1), event(2)), ing.FEED_INGEST, clean, bad)
+
+    def stops(*_):
+        shutil.rmtree(tmp_path / "clean/event_date=2024-06-02")
+        raise RuntimeError("stopped between removing a day and writing it")
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(sinks, "overwrite_partitions", stops)
+        ing.ingest(events(event(2, 5)), ing.FEED_INGEST, clean, bad)
+    ing.ingest(events(event(3)), ing.FEED_INGEST, clean, bad)
+    found = ing.read_clean(spark, clean, ing.FEED_INGEST)
+    assert sorted((r.event_date.day, r.user_id) for r in found.collect()) == [
+        (1, 1), (2, 1), (2, 5), (3, 1)]
+
+
 def test_backfill_follows_its_input(spark, events, no_messages, tmp_path):
     def backfill(*frame):
         table = mart.daily_mart_backfill(events(*frame), no_messages, str(tmp_path / "mart"),

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,22 +33,36 @@ def test_stream_slots_approx_within_bounds(spark, sf_dir, con, tmp_path):
         assert abs(r.users_feed - e[1]) <= (2 if e[1] < 40 else 0.05 * e[1])
 
 
-def test_stream_late_rows_none_in_tables(spark, sf_dir, tmp_path):
-    late = jobs.run_stream_late_rows(spark, sf_dir, str(tmp_path / "l"))
-    assert late.count() == 0
+def test_late_rows_are_kept_and_counted(spark, sf_dir, tmp_path):
+    feed = spark.read.parquet(f"{sf_dir}/feed_actions.parquet")
+    newest = feed.agg(F.max("time")).first()[0]
+    landed = str(tmp_path / "tables/feed_actions.parquet")
+    run = lambda: jobs.run_stream_late_rows(spark, str(tmp_path / "tables"), str(tmp_path / "late"))
+    feed.limit(50).union(feed.where(F.col("time") == newest).limit(1)).coalesce(1).write.parquet(landed)
+    assert run().count() == 0  # nothing is late in the first batch
+    hours = lambda n: F.lit(newest) - F.expr(f"INTERVAL {n} HOURS")
+    moved = [feed.limit(k).withColumn("time", hours(n)) for k, n in ((3, 50), (4, 48))]
+    moved[0].union(moved[1]).coalesce(1).write.mode("append").parquet(landed)
+    late = run()
+    assert late.count() == 3 and late.where(F.col("time") < F.col("watermark")).count() == 3
+    counts = slots.read_late_counts(spark, str(tmp_path / "late/out"))
+    assert [r.late_rows for r in counts.orderBy("batch_id").collect()] == [0, 3]
+
+
+def test_one_file_table_by_address(spark, sf_dir, tmp_path):
+    plain = jobs.run_stream_slot_metrics(spark, sf_dir, str(tmp_path / "plain"))
+    named = jobs.run_stream_slot_metrics(spark, f"file://{sf_dir}", str(tmp_path / "named"))
+    assert plain.count() == named.count() > 0 and plain.exceptAll(named).isEmpty()
 
 
 def test_stream_alerts_agree_with_backtest(spark, sf_dir, tmp_path):
-    out = jobs.run_stream_alerts(spark, sf_dir, str(tmp_path / "al"))
-    rows = {(r.metric, r.ts): r.is_alert for r in out.collect()}
-    assert rows
-    last = max(ts for _, ts in rows)
-    back = {(r.metric, r.ts): r.is_alert for r in
-            anomaly.alerts_backtest(spark.read.parquet(f"{sf_dir}/feed_actions.parquet"),
-                                    last.isoformat() + "+00:00").collect()}
-    back_on_last_run = {k: v for k, v in back.items() if k[1] <= last}
-    shared = set(rows) & set(back_on_last_run)
-    assert len(shared) >= 0.99 * len(rows)
+    out = {(r.metric, r.ts): (r.value, r.is_alert)
+           for r in jobs.run_stream_alerts(spark, sf_dir, str(tmp_path / "al")).collect()}
+    last = max(ts for _, ts in out)
+    back = {(r.metric, r.ts): (r.value, r.is_alert) for r in anomaly.alerts_backtest(
+        spark.read.parquet(f"{sf_dir}/feed_actions.parquet"),
+        (last + dt.timedelta(minutes=15)).isoformat() + "+00:00").collect()}
+    assert out == back and {alert for _, alert in out.values()} == {True, False}
 
 
 def test_stream_ingest_equals_batch_ingest(spark, sf_dir, con, tmp_path):
