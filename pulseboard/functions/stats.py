@@ -101,6 +101,31 @@ def normal_two_sided(z) -> np.ndarray:
     return out
 
 
+def chi_square_tail(x, dof) -> np.ndarray:
+    """Probability that a chi-square variable with ``dof`` (whole, 1 or more) exceeds ``x``.
+
+    For whole degrees of freedom the tail is a finite sum of terms exp(-x/2) (x/2)^s / gamma(s+1),
+    over s = dof/2 - 1, dof/2 - 2, ... down to 0 or 1/2; odd ones add that of one degree.
+    """
+    half, dof = np.asarray(x, dtype=float) / 2.0, np.asarray(dof, dtype=float)
+    out = np.where(np.mod(dof, 2) == 1, _erfc(np.sqrt(half)), 0.0)
+    s = dof / 2.0 - 1.0
+    while (s >= 0).any():
+        with np.errstate(divide="ignore", invalid="ignore"):
+            term = np.exp(np.where(s == 0, 0.0, s * np.log(half)) - half - _lgamma(np.maximum(s, 0) + 1.0))
+        out = out + np.where(s >= 0, term, 0.0)
+        s = s - 1.0
+    return np.clip(out, 0.0, 1.0)
+
+
+@F.pandas_udf(T.DoubleType())
+def _chi_square_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
+    known = x.notna() & dof.notna()
+    out = pd.Series(np.nan, index=x.index)
+    out[known] = chi_square_tail(x[known], dof[known])
+    return out
+
+
 @F.pandas_udf(T.DoubleType())
 def _t_pvalue_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(student_t_two_sided(t.to_numpy(dtype=float, na_value=np.nan),
@@ -120,3 +145,8 @@ def t_pvalue(t: Column, dof: Column) -> Column:
 def normal_pvalue(z: Column) -> Column:
     """Two-sided normal p-value column of a non-negative z; null where z is null."""
     return F.when(z.isNotNull(), _normal_pvalue_udf(z))
+
+
+def chi_square_pvalue(x: Column, dof: Column) -> Column:
+    """Upper tail of the chi-square distribution; null where x is null."""
+    return F.when(x.isNotNull(), _chi_square_udf(x, dof))

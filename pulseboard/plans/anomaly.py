@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions import text
 from pulseboard.functions.metrics import likes, ratio, views
 from pulseboard.functions.time import closed_slots, slot_floor, slot_start
-from pulseboard.plans.defaults import LIVE_AS_OF
+from pulseboard.plans.defaults import CHART_AS_OF, LIVE_AS_OF
 from pulseboard.session import new_run_dir
 from pulseboard.sources.tables import load
 
@@ -175,6 +175,12 @@ def run_alerts_latest(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF,
     return run.alerts
 
 
+def run_alert_chart(spark: SparkSession, tables_dir: str, as_of=CHART_AS_OF) -> DataFrame:
+    """The series of value and bounds behind each metric that fires at ``as_of``."""
+    return alert_run(load(spark, tables_dir).feed, as_of).chart_series.select(
+        "metric", "ts", "value", "up", "low")
+
+
 def run_alerts_backtest(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     return alerts_backtest(load(spark, tables_dir).feed, as_of)
 

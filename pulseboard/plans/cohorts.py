@@ -137,20 +137,24 @@ def weekly_audience_approx(feed: DataFrame, as_of, lg_nominal: int = 20) -> Data
                         F.col("num_users").cast("long").alias("num_users")))
 
 
+def first_source() -> Column:
+    """Earliest of rows (``first_time``, ``source``); at equal times the smallest source, null last."""
+    return F.min(F.struct("first_time", F.col("source").isNull().alias("no_source"), "source"))
+
+
 def user_first_rows(feed: DataFrame) -> DataFrame:
     """Per (user, date) rows with the user's start_date and acquisition source, plus the day's
     views and likes. The source is the one on the user's earliest row; among rows sharing that
-    time the smallest non-null value wins."""
-    per_day = feed.groupBy("user_id", utc_date("time").alias("date")).agg(
-        F.min(F.struct(F.col("time"), F.col("source").isNull().alias("no_src"),
-                       F.col("source"))).alias("first_row"),
+    time the smallest non-null value wins. Events are hash-aggregated before anything is sorted."""
+    cells = feed.groupBy("user_id", utc_date("time").alias("date"), "source").agg(
+        F.min("time").alias("first_time"),
         count_when(F.col("action") == VIEW).alias("views"),
         count_when(F.col("action") == LIKE).alias("likes"))
-    first = F.min("first_row").over(Window.partitionBy("user_id"))
-    return per_day.select(
-        "user_id", "date", "views", "likes",
-        F.to_date(first.getField("time")).alias("start_date"),
-        first.getField("source").alias("source"))
+    first = first_source().over(Window.partitionBy("user_id"))
+    return (cells.withColumn("first", first)
+            .groupBy("user_id", "date", utc_date("first.first_time").alias("start_date"),
+                     F.col("first.source").alias("source"))
+            .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes")))
 
 
 def retention_by_source(feed: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def linearized_likes(uc: DataFrame, control, treatment) -> DataFrame:
 
 def linearized_welch(uc: DataFrame, pairs=((0, 3), (1, 2))) -> DataFrame:
     """Welch test on linearised likes for each (control, treatment) pair."""
-    out = None
+    uc, out = materialize(uc), None  # one scan of the events for all pairs
     for control, treatment in pairs:
         lin = linearized_likes(uc, control, treatment)
         w = welch_test(lin, "linearized_likes", "exp_group", control, treatment).select(*WELCH_COLUMNS)
@@ -227,46 +227,58 @@ def ab_report(uc: DataFrame, a, b, seed: int = SEED, n_boot: int = 2000) -> Data
     return plain.select(*cols).unionByName(buckets.select(*cols)).unionByName(lin).unionByName(boot)
 
 
-def experiment_report(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Welch test of user ctr for every registered experiment over its own dates.
-
-    The registry is expanded to one row per (experiment, arm) and meets the events in an
-    equi-join on the arm with the date window as a join condition; each experiment's user
-    ctr is aggregated by (experiment, arm, user), so an arm in several experiments is
-    counted in each. A running experiment (null end) ends on the last day with feed rows.
+def registered(feed: DataFrame, experiments: DataFrame, days_before: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The events that any experiment covers, and the experiments with their last day filled in.
 
-    The events are first cut to the span of all registered windows by a literal time range
-    read from the registry (one small row), so the scan skips what no experiment covers; the
-    last day of data is looked up only when an experiment is still running.
+    The events are cut to the span of all registered windows, and ``days_before`` days more, by a
+    literal time range read from the registry (one small row), so the scan skips what no experiment
+    covers. A running experiment (null end) ends on the last day with feed rows, which is looked
+    up only if there is one.
     """
     span = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
                            F.count(F.when(F.col("end_date").isNull(), 1)).alias("running")).collect()[0]
     if span.lo is not None:
-        lower = F.col("time") >= ts_lit(span.lo)
-        feed = feed.filter(lower & in_days("time", span.lo, span.hi) if not span.running else lower)
+        first = span.lo - dt.timedelta(days=days_before)
+        lower = F.col("time") >= ts_lit(first)
+        feed = feed.filter(lower & in_days("time", first, span.hi) if not span.running else lower)
     last_day = feed.select(F.max(utc_date("time"))).scalar() if span.running else None
-    reg = experiments.select(
-        "exp_id", "name", "kind", "start_date",
-        F.coalesce(F.col("end_date"), F.lit(last_day).cast("date")).alias("end_date"),
-        "exp_groups", "control_group")
-    arms = reg.select("exp_id", "start_date", "end_date", F.explode(F.array_distinct("exp_groups")).alias("arm"))
-    rows = feed.join(F.broadcast(arms), (feed["exp_group"] == arms["arm"])
-                     & (utc_date(feed["time"]) >= arms["start_date"])
-                     & (utc_date(feed["time"]) <= arms["end_date"]))
-    uc = (rows.groupBy("exp_id", "arm", "user_id").agg(likes().alias("likes"), views().alias("views"))
-              .withColumn("ctr", ratio("likes", "views")))
-    moments = uc.groupBy("exp_id", "arm").agg(*arm_moments(F.col("ctr"), F.lit(True), "x"))
+    return feed, experiments.withColumn(
+        "end_date", F.coalesce(F.col("end_date"), F.lit(last_day).cast("date")))
+
+
+def comparisons(registry: DataFrame) -> DataFrame:
+    """The pairs of arms each experiment compares: control against every other arm of an A/B
+    experiment, the first two arms of an A/A check."""
     control = F.when(F.col("kind") == "AB", F.col("control_group")).otherwise(F.col("exp_groups")[0])
     treat = F.when(F.col("kind") == "AB",
                    F.filter("exp_groups", lambda g: g != F.col("control_group"))).otherwise(
                        F.slice("exp_groups", 2, 1))
-    comps = reg.select("exp_id", "name", "kind", control.alias("arm_a"),
-                       F.explode(F.array_distinct(treat)).alias("arm_b"))
+    return registry.select("exp_id", "name", "kind", control.alias("arm_a"),
+                           F.explode(F.array_distinct(treat)).alias("arm_b"))
+
+
+def in_experiments(feed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Feed rows of each experiment's arms within its dates, with ``exp_id`` and ``arm``. An arm in
+    several experiments has its rows in each. The registry is small and is broadcast."""
+    arms = registry.select("exp_id", "start_date", "end_date",
+                           F.explode(F.array_distinct("exp_groups")).alias("arm"))
+    return feed.join(F.broadcast(arms), (feed["exp_group"] == arms["arm"])
+                     & (utc_date(feed["time"]) >= arms["start_date"])
+                     & (utc_date(feed["time"]) <= arms["end_date"]))
+
+
+def experiment_report(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch test of user ctr for every registered experiment over its own dates."""
+    feed, reg = registered(feed, experiments)
+    uc = (in_experiments(feed, reg).groupBy("exp_id", "arm", "user_id")
+          .agg(likes().alias("likes"), views().alias("views"))
+          .withColumn("ctr", ratio("likes", "views")))
+    moments = uc.groupBy("exp_id", "arm").agg(*arm_moments(F.col("ctr"), F.lit(True), "x"))
     ma = moments.select("exp_id", F.col("arm").alias("arm_a"), F.col("n_x").alias("n_a"),
                         F.col("mean_x").alias("mean_a"), F.col("var_x").alias("var_a"))
     mb = moments.select("exp_id", F.col("arm").alias("arm_b"), F.col("n_x").alias("n_b"),
                         F.col("mean_x").alias("mean_b"), F.col("var_x").alias("var_b"))
-    joined = (comps.join(ma, ["exp_id", "arm_a"], "left").join(mb, ["exp_id", "arm_b"], "left")
+    joined = (comparisons(reg).join(ma, ["exp_id", "arm_a"], "left").join(mb, ["exp_id", "arm_b"], "left")
               .withColumn("n_a", F.coalesce("n_a", F.lit(0)))
               .withColumn("n_b", F.coalesce("n_b", F.lit(0))))
     return with_welch(joined).select("exp_id", "name", "kind", *WELCH_COLUMNS)

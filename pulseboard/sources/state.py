@@ -117,10 +117,10 @@ def merge_profiles(spark: SparkSession, path: str, feed: DataFrame | None,
                    messages: DataFrame | None) -> DataFrame:
     """Merge a batch of own events into the kept profile table.
 
-    One aggregation by user: each attribute is the minimum of (-time, is null, value), i.e.
-    the smallest non-null value at the latest time. A kept row is a candidate at its
-    last_seen time, so merging is associative and repeat-safe. Partial aggregation keeps a
-    user with a third of all events from landing in one task with all of them.
+    Events are first hash-aggregated to one row per user and set of attributes. Each attribute is
+    then the minimum of (-time, is null, value) over a user's few sets, i.e. the smallest non-null
+    value at the latest time. A kept row is a candidate at its last_seen time, so merging is
+    associative and repeat-safe.
     """
     cand = profile_candidates(feed, messages)
     old = current(spark, path, PROFILE_SCHEMA)
@@ -128,7 +128,9 @@ def merge_profiles(spark: SparkSession, path: str, feed: DataFrame | None,
         cand = cand.unionByName(old.select(
             "user_id", F.col("last_seen").alias("time"), *PROFILE_ATTRS,
             F.col("first_seen").alias("first_time")))
-    merged = cand.groupBy("user_id").agg(
+    sets = cand.groupBy("user_id", *PROFILE_ATTRS).agg(
+        F.min("first_time").alias("first_time"), F.max("time").alias("time"))
+    merged = sets.groupBy("user_id").agg(
         F.min("first_time").alias("first_seen"), F.max("time").alias("last_seen"),
         *[_latest_non_null(c) for c in PROFILE_ATTRS])
     return commit(spark, path, merged.select(*[f.name for f in PROFILE_SCHEMA.fields]))
