@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.metrics import likes, ratio, views
 from pulseboard.functions.time import slot_floor, slot_start
-from pulseboard.plans.anomaly import PREVIOUS_SLOTS, judge_trailing, slot_aggregate
+from pulseboard.plans.anomaly import (ALERTS_BACKTEST_SQL, PREVIOUS_SLOTS, judge_trailing,
+                                      slot_aggregate)
 from pulseboard.plans.defaults import LIVE_AS_OF
 from pulseboard.session import materialize
 from pulseboard.sources.tables import load
@@ -66,3 +67,33 @@ def alert_causes(feed: DataFrame, as_of, most: int = 5) -> DataFrame:
 
 def run_alert_causes(spark: SparkSession, tables_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     return alert_causes(load(spark, tables_dir).feed, as_of)
+
+
+ALERT_CAUSES_SQL = """
+WITH a AS (
+  SELECT metric, ts, value > up AS rose, value - avg(value) OVER b AS change_of_all, is_alert,
+         list(ts) OVER b AS slots
+  FROM (""" + ALERTS_BACKTEST_SQL + """)
+  WINDOW b AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+n AS (SELECT metric, ts, rose, change_of_all, unnest(list_append(slots, ts)) AS slot
+      FROM a WHERE is_alert AND metric <> 'ctr'),
+e AS (SELECT time_bucket(INTERVAL 15 MINUTE, CAST(time AS TIMESTAMP)) AS slot, user_id, action,
+             unnest([{'d': 'os', 's': coalesce(os, 'unknown')}, {'d': 'source', 's': coalesce(source, 'unknown')},
+                     {'d': 'country', 's': coalesce(country, 'unknown')},
+                     {'d': 'post', 's': CAST(post_id AS VARCHAR)}, {'d': 'user', 's': CAST(user_id AS VARCHAR)}]) AS x
+      FROM feed_actions),
+c AS (SELECT slot, x.d AS dimension, x.s AS segment, count(DISTINCT user_id) AS users_feed,
+             count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
+      FROM e WHERE slot IN (SELECT slot FROM n) GROUP BY ALL),
+v AS (SELECT metric, ts, rose, change_of_all, dimension, segment, slot,
+             CASE metric WHEN 'views' THEN views WHEN 'likes' THEN likes ELSE users_feed END AS value
+      FROM n JOIN c USING (slot)),
+g AS (SELECT metric, ts, rose, change_of_all, dimension, segment,
+             coalesce(sum(value) FILTER (WHERE slot = ts), 0)::BIGINT AS value,
+             coalesce(sum(value) FILTER (WHERE slot < ts), 0)::BIGINT AS total FROM v GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric, ts, dimension
+             ORDER BY CASE WHEN rose THEN total - 5 * value ELSE 5 * value - total END, segment) AS rank FROM g)
+SELECT metric, ts, dimension, segment, value, total / 5.0 AS baseline, value - total / 5.0 AS change,
+       (value - total / 5.0) / nullif(change_of_all, 0) AS share, rank
+FROM r WHERE rank <= 5
+"""

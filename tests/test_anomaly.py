@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from pulseboard.plans import anomaly
+from pulseboard.plans import anomaly, causes
 from pulseboard.sources.tables import FEED_SCHEMA
 from tests.compare import assert_same, duck
 
@@ -20,6 +20,7 @@ def con(sf_dir):
     (anomaly.run_iqr_bounds, anomaly.IQR_BOUNDS_SQL),
     (anomaly.run_alerts_latest, anomaly.ALERTS_LATEST_SQL),
     (anomaly.run_alerts_backtest, anomaly.ALERTS_BACKTEST_SQL),
+    (causes.run_alert_causes, causes.ALERT_CAUSES_SQL),
 ])
 def test_anomaly_jobs_match_sql(spark, sf_dir, con, run, sql):
     assert_same(run(spark, sf_dir), con, sql)
@@ -59,3 +60,22 @@ def test_unfinished_slot_is_left_out(spark):
     feed = _views_feed(spark, [3, 4], start)
     out = anomaly.slot_metrics(feed, start + dt.timedelta(minutes=20)).collect()
     assert [r.views for r in out] == [3]
+
+
+def test_causes_name_the_users_who_left(spark):
+    start = dt.datetime(2024, 6, 9, 0, 0, tzinfo=UTC)
+    feed = _views_feed(spark, [20, 21, 20, 19, 20, 20, 21, 3], start)
+    found = causes.alert_causes(feed, start + dt.timedelta(hours=3)).where("metric = 'views'").collect()
+    found = [r for r in found if r.ts == max(r.ts for r in found)]
+    users = sorted((r for r in found if r.dimension == "user"), key=lambda r: r["rank"])
+    assert [(r.segment, r.value, r.baseline, r.change) for r in users] == [
+        (str(i), 0, 1.0, -1.0) for i in (10, 11, 12, 13, 14)]
+    assert {(r.segment, r.share) for r in found if r.dimension == "os"} == {("unknown", 1.0)}
+
+
+def test_chart_ends_outside_its_bounds(spark, sf_dir):
+    rows = anomaly.run_alert_chart(spark, sf_dir).collect()
+    newest = {}
+    for r in sorted(rows, key=lambda r: r.ts):
+        newest[r.metric] = r
+    assert newest and all(r.value < r.low or r.value > r.up for r in newest.values())
