@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from pulseboard.llm.tables import read_table
+from pulseboard.llm.tables import kept, read_table
 
 FEATURES = 1024
 SAMPLE_PER_LANGUAGE = 800  # training documents of each language, at most
@@ -70,9 +70,9 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Rows without label or letters are left out. Only feature vectors reach the Spark driver.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
-              .select(key, label).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= SAMPLE_PER_LANGUAGE).select(key).distinct())
+    chosen = kept(docs.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}"))
+                  .select(key, label).withColumn("place", F.row_number().over(order))
+                  .where(F.col("place") <= SAMPLE_PER_LANGUAGE).select(key).distinct(), "language")
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:

@@ -15,13 +15,12 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pulseboard.llm.language import fold
-from pulseboard.llm.tables import kept, read_table
+from pulseboard.llm.tables import kept, read_table, sampled
 
 SAMPLE_PER_LABEL = 3000  # training documents of each label, at most
-MOST_TERMS = 2000
 MIN_DOCUMENTS = 3  # toxic documents, besides the one looked at, that a lexicon term occurs in
 MIN_ODDS = 8.0
 PREFIX = 4
@@ -90,11 +89,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ``labels`` has ``key`` and ``label`` (0 or 1; rows of other values and of null keys are left
     out, and a key of both labels counts as toxic). A quarter of the sample calibrates the trees.
     """
-    order = Window.partitionBy("__label").orderBy(F.xxhash64(key), key)
-    chosen = (labels.where(F.col(label).isin(0, 1)).groupBy(key)
-              .agg(F.max(label).cast("int").alias("__label"))
-              .withColumn("__place", F.row_number().over(order))
-              .where(F.col("__place") <= SAMPLE_PER_LABEL).drop("__place"))
+    labelled = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+                .groupBy(key).agg(F.max(label).cast("int").alias("__label")))
+    of_label = [sampled(labelled.where(F.col("__label") == y), key, SAMPLE_PER_LABEL) for y in (0, 1)]
+    chosen = kept(of_label[0].union(of_label[1]), "toxicity")  # written, so Spark knows how small it is
     sample = kept(docs.select(key, text).join(chosen, key), "toxicity")
     sizes = {r["__label"]: r["count"] for r in sample.groupBy("__label").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
@@ -108,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                                     F.sum(1 - F.col("__label")).alias("other"))
                .where((F.col("toxic") >= MIN_DOCUMENTS)
                       & (F.col("toxic") * (other + 1) >= MIN_ODDS / 2 * F.col("other") * (toxic + 1)))
-               .orderBy(F.desc("toxic"), "term").limit(MOST_TERMS).collect())
+               .collect())
     lexicon = Lexicon({r.term: (r.toxic, r.other) for r in counted}, toxic, other)
     share = toxic / max(toxic + other, 1)
     if not toxic or not other:
