@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-PIECE = 1 << 22  # characters that are hashed at a time; a longer text makes a piece of its own
+PIECE = 1 << 20  # characters that are hashed at a time; a longer text makes a piece of its own
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)

@@ -13,7 +13,7 @@ a parity sketch, a lower bound of how much two sets differ, spares most other co
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from pulseboard.llm.shingles import (PACKED, meeting, mixed, n_buckets, pack, pi
                                      word_hashes)
 from pulseboard.llm.tables import kept, read_table
 
+LONGS = 16  # of a parity sketch
+
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of ``n`` words, without regard to the case of A-Z, in the order of
@@ -104,28 +106,31 @@ def _shared(keys: np.ndarray, hashes: np.ndarray, _: np.ndarray) -> pa.RecordBat
 
 
 def set_sketch(hashes: np.ndarray) -> np.ndarray:
-    """Whether each of 256 cells holds an odd number of shingles, as four longs. Two sketches
+    """Whether each of ``64 * LONGS`` cells holds an odd number of shingles, as longs. Two sketches
     differ in no more bits than their sets do in shingles."""
-    odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    cells = 64 * LONGS
+    odd = np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for sets, given by their sketches, that differ too much to be linked."""
-    bits = [F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4)]
-    return ((100 + percent) * (bits[0] + bits[1] + bits[2] + bits[3])
-            <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size")))
+    bits = [F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(LONGS)]
+    return (100 + percent) * sum(bits) <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) with their distance ``away`` and whether they are ``linked``."""
+def measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) with their exact distance ``away`` and whether they are ``linked``. Only
+    sets of some pair are shuffled."""
     @F.arrow_udf("long")
     def common(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64),
                                             np.frombuffer(b.as_buffer(), np.uint64), True))
                          for a, b in zip(left, right)], pa.int64())
 
-    side = {c: sets.select(F.col("key").alias(c), F.col("hashes").alias(f"set_{c}")) for c in "ab"}
+    pairs = kept(pairs, "similar")
+    side = {c: sets.join(kept(pairs.select(F.col(c).alias("key")).distinct(), "similar"), "key", "left_semi")
+            .select(F.col("key").alias(c), F.col("hashes").alias(f"set_{c}")) for c in "ab"}
     both = (pairs.join(side["a"], "a").join(side["b"], "b")
             .select("a", "b", common("set_a", "set_b").alias("common"),
                     ((F.length("set_a") + F.length("set_b")) / 8).cast("long").alias("total")))
@@ -134,19 +139,33 @@ def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                             (100 * F.col("common") >= percent * union).alias("linked")), "similar")
 
 
-def _linked_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (``key``, ``component``) of the sets that share regions."""
-    meets = regions.join(regions.groupBy("region").agg(F.count("*").alias("size")), "region")
+def telling_regions(regions: DataFrame) -> DataFrame:
+    """``regions`` of two members or more, one of each that have the same members. Copies of a text
+    share dozens of regions that no other text is in."""
+    members = regions.groupBy("region").agg(F.count("*").alias("size"), F.sum(
+        F.xxhash64("key").cast("decimal(38,0)")).alias("of_members")).where("size > 1")
+    one = members.groupBy("size", "of_members").agg(F.min("region").alias("region"))
+    return regions.join(one.select("region", "size"), "region")
+
+
+def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
+                measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (``key``, ``component``) of the sets that share regions.
+
+    ``regions`` has (``region``, ``key``), so that similar sets share one. ``sets`` has ``key`` and
+    ``sketch``, and ``measure`` takes pairs (``a``, ``b``) and returns ``measured`` ones.
+    """
+    meets = kept(telling_regions(regions), "similar")
     rank = meets.groupBy("key").agg(F.struct(F.sum("size"), "key").alias("rank"))
-    ranked = kept(regions.join(rank.join(sets.select("key", "sketch"), "key"), "key"), "similar")
+    ranked = kept(meets.drop("size").join(rank.join(sets.select("key", "sketch"), "key"), "key"), "similar")
     centres = ranked.groupBy("region").agg(F.max(F.struct("rank", "sketch")).alias("top")).select(
         "region", F.col("top.rank.key").alias("centre"), F.col("top.sketch").alias("centre_sketch"))
     members = ranked.join(centres, "region").where("key <> centre")
-    measured = _measured(members.where(_may_link("centre_sketch", "sketch", percent)).select(F.col("centre").alias("a"), F.col("key").alias("b"))
-                         .distinct(), sets, percent)
-    links = measured.where("linked").select("a", "b")
+    near_centre = measure(members.where(_may_link("centre_sketch", "sketch", percent))
+                          .select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct())
+    links = near_centre.where("linked").select("a", "b")
     members = kept(members.drop("centre_sketch").join(
-        measured.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
+        near_centre.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
         ["centre", "key"], "left"), "similar")  # those too far for a link are not measured
     reach, pivots_at_once = 1 - percent / 100 + 1e-9, 4
     while True:
@@ -170,20 +189,53 @@ def _linked_sets(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                         & _may_link("pivot_sketch", "sketch", percent))
                  .select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b"))
                  .distinct())
-        links = links.union(_measured(pairs, sets, percent).where("linked").select("a", "b"))
+        links = links.union(measure(pairs).where("linked").select("a", "b"))
         members = kept(members.join(pivots.select("region", F.col("pivot").alias("key")),
                                     ["region", "key"], "left_anti"), "similar")
         pivots_at_once *= 4
 
 
+def whole_sets(keyed: DataFrame, keys: DataFrame, n: int, text: str = "text") -> DataFrame:
+    """The full shingle sets of ``keys`` (``key``), each once, with ``hashes`` and ``sketch``. ``keyed``
+    has texts and the ``key`` of their sets."""
+    @F.arrow_udf("binary")
+    def packed_set(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_sets(texts.slice(i, 1), n)[0].tobytes()
+                         for i in range(len(texts))], pa.binary())
+
+    fields = ["size", *[f"s{i}" for i in range(LONGS)]]
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in fields)}>")
+    def sketched(sets: pa.Array) -> pa.Array:
+        own = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets]
+        columns = np.array([[len(h), *set_sketch(h)] for h in own], np.int64).reshape(-1, len(fields)).T
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=fields)
+
+    return kept(keyed.select("key", text).join(kept(keys.distinct(), "similar"), "key", "left_semi")
+                .select("key", packed_set(F.col(text)).alias("hashes"))
+                .groupBy("key").agg(F.first("hashes").alias("hashes"))
+                .withColumn("sketch", sketched("hashes")), "similar")
+
+
+def first_of_groups(keyed: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """(``key``, ``component_id``): for each shingle set the smallest document key of its group. ``keyed``
+    has a row for each document, with the ``key`` of its set as ``__key``."""
+    ids = kept(keyed.where("n_shingles > 0").groupBy(F.col("__key").alias("key"))
+               .agg(F.min(key).alias("first")).join(groups, "key", "left")
+               .withColumn("component", F.coalesce("component", "key")), "similar")
+    return ids.join(ids.groupBy("component").agg(F.min("first").alias("component_id")),
+                    "component").select(F.col("key").alias("__key"), "component_id")
+
+
 def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", with_text: bool = True) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``component_id``, the smallest key of the group.
 
     Texts are linked if their sets of ``n``-word shingles have a Jaccard similarity of
     ``percent`` or more; groups are what links connect. Null and empty texts have no shingles and
     stay alone, under their own key. Null keys count only if a group has no other. Columns named
-    like a result are replaced.
+    like a result are replaced. Without ``with_text`` the texts are left out, which spares reading
+    them once more.
     """
     buckets, least = n_buckets(docs), percent / 100
 
@@ -206,39 +258,21 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
                 signatures, sets = slice_signatures(*found, count, least)
                 yield pack(set_keys(*found, count), sets, signatures, buckets, exact=False)
 
-    @F.arrow_udf("binary")
-    def packed_set(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_sets(texts.slice(i, 1), n)[0].tobytes()
-                         for i in range(len(texts))], pa.binary())
-
-    @F.arrow_udf("struct<size: long, s0: long, s1: long, s2: long, s3: long>")
-    def sketched(sets: pa.Array) -> pa.Array:
-        own = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets]
-        columns = np.array([[len(h), *set_sketch(h)] for h in own], np.int64).reshape(-1, 5).T
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns],
-                                          names=["size", "s0", "s1", "s2", "s3"])
-
     regions = kept(meeting(docs.select(text).mapInArrow(signed, PACKED), buckets, _shared,
                            "region long, key long", exact=False), "similar")
     known = (docs.drop("n_shingles", "component_id").withColumn("__set", identity(F.col(text)))
-             .withColumn("n_shingles", F.col("__set.size")).withColumn("__key", F.col("__set.key")))
-    sets = kept(known.select(F.col("__key").alias("key"), text)
-                .join(regions.select("key").distinct(), "key", "left_semi")
-                .select("key", packed_set(F.col(text)).alias("hashes"))
-                .groupBy("key").agg(F.first("hashes").alias("hashes"))
-                .withColumn("sketch", sketched("hashes")), "similar")
-    groups = _linked_sets(regions, sets, percent)
-    ids = kept(known.where("n_shingles > 0").groupBy(F.col("__key").alias("key"))
-               .agg(F.min(key).alias("first")).join(groups, "key", "left")
-               .withColumn("component", F.coalesce("component", "key")), "similar")
-    named = ids.join(ids.groupBy("component").agg(F.min("first").alias("component_id")),
-                     "component").select(F.col("key").alias("__key"), "component_id")
-    return (known.join(named, "__key", "left")
+             .withColumn("n_shingles", F.col("__set.size")).withColumn("__key", F.col("__set.key"))
+             .drop("__set"))
+    sets = whole_sets(known.withColumn("key", F.col("__key")), regions.select("key"), n, text)
+    groups = linked_sets(regions, sets, percent, lambda pairs: measured(pairs, sets, percent))
+    light = kept(known.drop(text), "similar")
+    named = first_of_groups(light, groups, key)
+    return ((known if with_text else light).join(named, "__key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                        .otherwise(F.col(key))).drop("__key", "__set"))
+                        .otherwise(F.col(key))).drop("__key"))
 
 
 def run_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return group_similar(docs, n=4, percent=85).select("doc_id", "n_shingles", "component_id")
+    return group_similar(docs, n=4, percent=85, with_text=False).select("doc_id", "n_shingles", "component_id")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from pulseboard.llm import similarity, substrings
+from pulseboard.llm import near_duplicates, similarity, substrings
 from pulseboard.llm.components import components
 
 
@@ -57,23 +57,57 @@ def shingles(text: str | None, n: int) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, min(len(words), 1)))}
 
 
+def plain_groups(sets: dict[int, set], percent: int) -> dict[int, int]:
+    """The smallest key that links reach from each set, by comparing all pairs."""
+    group = {i: i for i in sets}
+    linked = [(a, b) for a in sets for b in sets
+              if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
 @pytest.mark.parametrize("n, percent", [(4, 85), (5, 80), (2, 50)])
 def test_groups_of_similar_texts(spark, texts, n, percent):
     docs = spark.createDataFrame([(100 - i, t, "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, component_id string")
     sets = {100 - i: shingles(t, n) for i, t in enumerate(texts)}
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id)
-             for r in similarity.group_similar(docs, n, percent).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    group = plain_groups(sets, percent)
+    for with_text in (True, False):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.group_similar(
+            docs, n, percent, with_text=with_text).collect()}
+        assert found == {i: (len(s), group[i]) for i, s in sets.items()}
     assert len(set(group.values())) < len(group) - 5
 
 
+def test_near_duplicates(spark, texts):
+    rng = random.Random(7)
+    long = [f"w{rng.randrange(3000)}" for _ in range(900)]
+    texts = texts + [" ".join(long[:600] + rng.choices(long, k=300)) for _ in range(8)]  # a shared passage
+    for edits in (4, 8, 12, 14, 15, 16, 17, 18, 20, 40):
+        copy = list(long)
+        for i in rng.sample(range(900), edits):
+            copy[i] = "changed"
+        texts += [" ".join(copy)] * 2
+    docs = spark.createDataFrame([(200 - i, t, "mine") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, kept string")
+    sets = {200 - i: shingles(t, 5) for i, t in enumerate(texts)}
+    group = plain_groups(sets, 85)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+             for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
+
+
+def test_near_duplicates_without_rows_or_keys(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, None), (4, ""), (4, "x"), (5, "X")],
+                                 "doc_id long, text string")
+    found = sorted(map(tuple, near_duplicates.near_duplicates(docs).collect()), key=repr)
+    assert found == [(3, 0, 3, True), (4, 0, 4, True), (4, 1, 4, True), (5, 1, 4, False),
+                     (None, 1, None, True), (None, 1, None, True)]
+    assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
+
+
 def test_groups_without_rows_or_keys(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, None)],
                                  "doc_id long, text string")
