@@ -163,13 +163,12 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
     members = ranked.join(centres, "region").where("key <> centre")
     near_centre = measure(members.where(_may_link("centre_sketch", "sketch", percent))
                           .select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct())
-    links = near_centre.where("linked").select("a", "b")
     members = kept(members.drop("centre_sketch").join(
         near_centre.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
         ["centre", "key"], "left"), "similar")  # those too far for a link are not measured
+    groups = kept(components(near_centre.where("linked").select("a", "b")), "similar")
     reach, pivots_at_once = 1 - percent / 100 + 1e-9, 4
     while True:
-        groups = kept(components(links), "similar")
         of_centre = groups.select(F.col("key").alias("centre"), F.col("component").alias("main"))
         grouped = (members.join(groups, "key", "left").join(of_centre, "centre", "left")
                    .withColumn("component", F.coalesce("component", "key"))
@@ -189,7 +188,10 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
                         & _may_link("pivot_sketch", "sketch", percent))
                  .select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b"))
                  .distinct())
-        links = links.union(measure(pairs).where("linked").select("a", "b"))
+        links = measure(pairs).where("linked").select("a", "b")
+        if not links.isEmpty():
+            groups = kept(components(groups.select("key", "component").union(links)
+                                     .toDF("a", "b")), "similar")
         members = kept(members.join(pivots.select("region", F.col("pivot").alias("key")),
                                     ["region", "key"], "left_anti"), "similar")
         pivots_at_once *= 4
