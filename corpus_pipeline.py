@@ -12,17 +12,29 @@ from pulseboard.llm import decontamination, mixing, pii, similarity, toxicity
 from pulseboard.llm.tables import kept, n_words, read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Key and text, and all other columns in one, so that no stage's own columns take their names."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("__others"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that were ``packed``, in their order."""
+    return docs.select([F.col(c) if c in ("doc_id", "text") else F.col("__others")[c].alias(c)
+                        for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold, null and empty ones included."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return unpacked(toxicity.score_toxicity(packed(docs), model).where("predicted = 0"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies the document of the smallest id; repeated ids stay as they
     are. Documents without words are in no group and stay."""
-    grouped = similarity.group_similar(docs)
-    return (grouped.where("n_shingles = 0 or doc_id <=> component_id").select(docs.columns))
+    grouped = similarity.group_similar(packed(docs))
+    return unpacked(grouped.where("n_shingles = 0 or doc_id <=> component_id"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +45,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
-    masked = pii.redact(pii.find_pii(docs, pii.fit_numbers(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, with personal data in their texts replaced by its kind, and ``n_chars``, if there
+    is such a column, counted anew."""
+    masked = unpacked(pii.redact(pii.find_pii(packed(docs), pii.fit_numbers(docs))), docs.columns)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
+    return masked if length is None else masked.withColumn("n_chars", length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix with their size and the words taken of each: more than its size
-    where a document is repeated. Documents without words stay."""
+    where a document is repeated. Documents without words stay. Columns named like these four results
+    (``size``, ``source_size``, ``target``, ``taken``) are replaced."""
     sized = docs.withColumn("size", n_words(F.col("text")))
     return mixing.mix_sources(sized).where("not (taken <=> 0 and size > 0)")
 
