@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pulseboard.llm.shingles import pieces
-from pulseboard.llm.similarity import (first_of_groups, linked_sets, measured, set_keys, shingle_sets,
-                                       whole_sets)
+from pulseboard.llm.similarity import (SKETCH, first_of_groups, linked_sets, measured, parity_sketches,
+                                       region_sketches, row_mark, set_keys, shingle_sets, whole_sets)
 from pulseboard.llm.tables import kept, read_table
 
 KEPT = 48
@@ -23,23 +23,22 @@ LEAST_SHARED = 22 / 48
 
 
 def with_sketches(docs: DataFrame, n: int, text: str = "text") -> DataFrame:
-    """``docs`` with the ``key`` and ``size`` of each text's set of ``n``-word shingles, and its smallest
-    hashes in ``low``, in one struct column ``__set``."""
-    @F.arrow_udf("struct<key: long, size: long, low: array<long>>")
+    """``docs`` with the ``key`` of each text's set of ``n``-word shingles, its parity ``sketch``, and its
+    smallest hashes in ``low``, in one struct column ``__set``."""
+    @F.arrow_udf(f"struct<key: long, sketch: {SKETCH}, low: array<long>>")
     def sketched(texts: pa.Array) -> pa.Array:
-        keys, sizes, low = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for piece in pieces(texts):
+        parts = []
+        for piece in [*pieces(texts)] or [slice(0, 0)]:
             count = piece.stop - piece.start
             hashes, owners = shingle_sets(texts.slice(piece.start, count), n)
-            keys.append(set_keys(hashes, owners, count))
-            sizes.append(np.bincount(owners, minlength=count))
             place = np.arange(len(owners)) - np.searchsorted(owners, owners)  # hashes ascend in each text
-            low.append(hashes[place < KEPT].view(np.int64))
-        size = np.concatenate(sizes).astype(np.int64)
-        ends = np.concatenate([[0], np.cumsum(np.minimum(size, KEPT))]).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(keys)), pa.array(size),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low)))], names=["key", "size", "low"])
+            sizes = np.minimum(np.bincount(owners, minlength=count), KEPT)
+            low = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
+                                           pa.array(hashes[place < KEPT].view(np.int64)))
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(set_keys(hashes, owners, count)), parity_sketches(hashes, owners, count), low],
+                names=["key", "sketch", "low"]))
+        return pa.concat_arrays(parts)
 
     return docs.withColumn("__set", sketched(F.col(text)))
 
@@ -85,23 +84,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, key: str = "
     if percent < 85:
         raise ValueError("sketches of this size find all pairs from a similarity of 85 percent on")
     keyed = with_sketches(docs.drop("n_shingles", "component_id", "kept"), n, text)
-    known = kept(keyed.drop(text), "duplicates")
-    sketches = kept(known.where("__set.size > 0").groupBy("__set.key").agg(F.first("__set.low").alias("low")),
-                    "duplicates")
-    lists = kept(inverted_lists(sketches), "duplicates")
-    sets = whole_sets(keyed.select(F.col("__set.key").alias("key"), text), lists.select("key"), n, text)
+    known = kept(keyed.withColumn("__row", row_mark(key, text)).drop(text), "duplicates")
+    rows = (known.withColumn("n_shingles", F.col("__set.sketch.size")).withColumn("__key", F.col("__set.key"))
+            .withColumn("__sketch", F.col("__set.sketch")).drop("__set"))
+    low = kept(known.where("__set.sketch.size > 0").groupBy("__set.key").agg(F.first("__set.low").alias("low")),
+               "duplicates")
+    lists = kept(inverted_lists(low), "duplicates")
 
     def measure(pairs: DataFrame) -> DataFrame:
         near = pairs
         for c in "ab":
-            near = near.join(sketches.select(F.col("key").alias(c), F.col("low").alias(f"low_{c}")), c)
-        return measured(near.where(may_be_similar("low_a", "low_b")).select("a", "b"), sets, percent)
+            near = near.join(low.select(F.col("key").alias(c), F.col("low").alias(f"low_{c}")), c)
+        return measured(near.where(may_be_similar("low_a", "low_b")).select("a", "b"),
+                        lambda keys: whole_sets(docs, rows, keys, n, key, text), percent)
 
-    rows = known.withColumn("n_shingles", F.col("__set.size")).withColumn("__key", F.col("__set.key")).drop("__set")
-    named = first_of_groups(rows, linked_sets(lists, sets, percent, measure), key)
+    named = first_of_groups(rows, linked_sets(lists, region_sketches(rows, lists), percent, measure), key)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key))
     return (rows.join(named, "__key", "left").withColumn("component_id", component)
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))).drop("__key"))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))).drop("__key", "__row", "__sketch"))
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from pulseboard.llm.shingles import (PACKED, meeting, mixed, n_buckets, pack, pi
 from pulseboard.llm.tables import kept, read_table
 
 LONGS = 16  # of a parity sketch
+SKETCH_FIELDS = ["size", *[f"s{i}" for i in range(LONGS)]]
+SKETCH = f"struct<{', '.join(f'{name}: long' for name in SKETCH_FIELDS)}>"
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,38 +107,35 @@ def _shared(keys: np.ndarray, hashes: np.ndarray, _: np.ndarray) -> pa.RecordBat
                            names=["region", "key"])
 
 
-def set_sketch(hashes: np.ndarray) -> np.ndarray:
-    """Whether each of ``64 * LONGS`` cells holds an odd number of shingles, as longs. Two sketches
-    differ in no more bits than their sets do in shingles."""
-    cells = 64 * LONGS
-    odd = np.bincount((hashes % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
-
-
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for sets, given by their sketches, that differ too much to be linked."""
     bits = [F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(LONGS)]
     return (100 + percent) * sum(bits) <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) with their exact distance ``away`` and whether they are ``linked``. Only
-    sets of some pair are shuffled."""
-    @F.arrow_udf("long")
-    def common(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64),
-                                            np.frombuffer(b.as_buffer(), np.uint64), True))
-                         for a, b in zip(left, right)], pa.int64())
+def parity_sketches(hashes: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` sets its size and whether each of ``64 * LONGS`` cells holds an odd number of
+    shingles. Two sketches differ in no more bits than their sets do in shingles."""
+    cells = 64 * LONGS
+    places = owners * cells + (hashes % np.uint64(cells)).astype(np.int64)
+    odd = (np.bincount(places, minlength=n * cells) & 1).astype(bool)
+    longs = np.packbits(odd.reshape(n, cells), axis=1).view(np.int64)
+    columns = [np.bincount(owners, minlength=n).astype(np.int64), *longs.T]
+    return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=SKETCH_FIELDS)
+
 
+def measured(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) with their exact distance ``away`` and whether they are ``linked``. ``sets_of``
+    takes keys and returns their full sets; those of other texts are neither computed nor moved."""
     pairs = kept(pairs, "similar")
-    side = {c: sets.join(kept(pairs.select(F.col(c).alias("key")).distinct(), "similar"), "key", "left_semi")
-            .select(F.col("key").alias(c), F.col("hashes").alias(f"set_{c}")) for c in "ab"}
-    both = (pairs.join(side["a"], "a").join(side["b"], "b")
-            .select("a", "b", common("set_a", "set_b").alias("common"),
-                    ((F.length("set_a") + F.length("set_b")) / 8).cast("long").alias("total")))
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("key")))
+    side = {c: sets.select(F.col("key").alias(c), F.col("hashes").alias(f"set_{c}")) for c in "ab"}
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    sized = (pairs.join(side["a"], "a").join(side["b"], "b")
+             .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total")))
     union = F.col("total") - F.col("common")
-    return kept(both.select("a", "b", (1 - F.col("common") / union).alias("away"),
-                            (100 * F.col("common") >= percent * union).alias("linked")), "similar")
+    return kept(sized.select("a", "b", (1 - F.col("common") / union).alias("away"),
+                             (100 * F.col("common") >= percent * union).alias("linked")), "similar")
 
 
 def telling_regions(regions: DataFrame) -> DataFrame:
@@ -197,26 +196,37 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
         pivots_at_once *= 4
 
 
-def whole_sets(keyed: DataFrame, keys: DataFrame, n: int, text: str = "text") -> DataFrame:
-    """The full shingle sets of ``keys`` (``key``), each once, with ``hashes`` and ``sketch``. ``keyed``
-    has texts and the ``key`` of their sets."""
-    @F.arrow_udf("binary")
-    def packed_set(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_sets(texts.slice(i, 1), n)[0].tobytes()
-                         for i in range(len(texts))], pa.binary())
+def row_mark(key: str, text: str) -> Column:
+    """Tells rows apart, save repeated ones, without Python."""
+    return F.xxhash64(key, text)
+
+
+def whole_sets(docs: DataFrame, keyed: DataFrame, keys: DataFrame, n: int, key: str, text: str) -> DataFrame:
+    """The full shingle sets of ``keys`` (``key``), each once, as ``hashes``.
+
+    ``keyed`` has the ``__key`` of the set of each row of ``docs``, and its ``row_mark`` as ``__row``. One
+    row stands for each set, so that copies are neither moved nor hashed.
+    """
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        own = [shingle_sets(texts.slice(i, 1), n)[0] for i in range(len(texts))]
+        ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(
+            np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)))
 
-    fields = ["size", *[f"s{i}" for i in range(LONGS)]]
+    wanted = kept(keys.distinct(), "similar")
+    chosen = kept(keyed.select(F.col("__key").alias("key"), "__row").join(wanted, "key", "left_semi")
+                  .groupBy("key").agg(F.min("__row").alias("__row")), "similar")
+    texts = (docs.select(row_mark(key, text).alias("__row"), F.col(text).alias("__text")).join(chosen, "__row")
+             .groupBy("__row", "key").agg(F.first("__text").alias("__text")))
+    return kept(texts.select("key", hashed("__text").alias("hashes")), "similar")
 
-    @F.arrow_udf(f"struct<{', '.join(f'{name}: long' for name in fields)}>")
-    def sketched(sets: pa.Array) -> pa.Array:
-        own = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets]
-        columns = np.array([[len(h), *set_sketch(h)] for h in own], np.int64).reshape(-1, len(fields)).T
-        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=fields)
 
-    return kept(keyed.select("key", text).join(kept(keys.distinct(), "similar"), "key", "left_semi")
-                .select("key", packed_set(F.col(text)).alias("hashes"))
-                .groupBy("key").agg(F.first("hashes").alias("hashes"))
-                .withColumn("sketch", sketched("hashes")), "similar")
+def region_sketches(keyed: DataFrame, regions: DataFrame) -> DataFrame:
+    """(``key``, ``sketch``) of each set in a region. ``keyed`` has both for each document."""
+    return kept(keyed.select(F.col("__key").alias("key"), F.col("__sketch").alias("sketch"))
+                .join(regions.select("key").distinct(), "key", "left_semi")
+                .groupBy("key").agg(F.first("sketch").alias("sketch")), "similar")
 
 
 def first_of_groups(keyed: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -241,16 +251,15 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     """
     buckets, least = n_buckets(docs), percent / 100
 
-    @F.arrow_udf("struct<key: long, size: long>")
+    @F.arrow_udf(f"struct<key: long, sketch: {SKETCH}>")
     def identity(texts: pa.Array) -> pa.Array:
-        keys, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for piece in pieces(texts):
+        parts = []
+        for piece in [*pieces(texts)] or [slice(0, 0)]:
             count = piece.stop - piece.start
             found = shingle_sets(texts.slice(piece.start, count), n)
-            keys.append(set_keys(*found, count))
-            sizes.append(np.bincount(found[1], minlength=count))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(keys)), pa.array(
-            np.concatenate(sizes).astype(np.int64))], names=["key", "size"])
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(set_keys(*found, count)), parity_sketches(*found, count)], names=["key", "sketch"]))
+        return pa.concat_arrays(parts)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,15 +272,15 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     regions = kept(meeting(docs.select(text).mapInArrow(signed, PACKED), buckets, _shared,
                            "region long, key long", exact=False), "similar")
     known = (docs.drop("n_shingles", "component_id").withColumn("__set", identity(F.col(text)))
-             .withColumn("n_shingles", F.col("__set.size")).withColumn("__key", F.col("__set.key"))
-             .drop("__set"))
-    sets = whole_sets(known.withColumn("key", F.col("__key")), regions.select("key"), n, text)
-    groups = linked_sets(regions, sets, percent, lambda pairs: measured(pairs, sets, percent))
-    light = kept(known.drop(text), "similar")
+             .withColumn("n_shingles", F.col("__set.sketch.size")).withColumn("__key", F.col("__set.key")))
+    light = kept(known.select(*[c for c in known.columns if c not in (text, "__set")],
+                              F.col("__set.sketch").alias("__sketch"), row_mark(key, text).alias("__row")), "similar")
+    groups = linked_sets(regions, region_sketches(light, regions), percent, lambda pairs: measured(
+        pairs, lambda keys: whole_sets(docs, light, keys, n, key, text), percent))
     named = first_of_groups(light, groups, key)
     return ((known if with_text else light).join(named, "__key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                        .otherwise(F.col(key))).drop("__key"))
+                        .otherwise(F.col(key))).drop("__key", "__row", "__set", "__sketch"))
 
 
 def run_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
