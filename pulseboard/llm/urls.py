@@ -22,7 +22,6 @@ RULES = (
 )
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.8
-MOST_TOKENS = 12  # of a URL that take part in mining; matching uses all
 
 
 def host_of(url: Column) -> Column:
@@ -52,9 +51,13 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Rules (``tokens``, ``verdict``, ``confidence``, ``support``) from (``tokens``, ``verdict``)."""
-    baskets = labelled.select(F.array_append(
-        F.slice("tokens", 1, MOST_TOKENS), F.concat(F.lit("="), "verdict")).alias("items"))
+    """Rules (``tokens``, ``verdict``, ``confidence``, ``support``) from (``tokens``, ``verdict``).
+
+    Rows without a verdict count against a rule too: a host of which only some paths are decided does not
+    get their verdict as a whole.
+    """
+    baskets = labelled.select(F.array_compact(F.array_append(
+        "tokens", F.concat(F.lit("="), "verdict"))).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT,
                      minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
     return (mined.where(F.element_at("consequent", 1).startswith("=")
@@ -77,8 +80,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES,
               .withColumn("rule", F.col("__fit.rule"))
               .withColumn("__tokens", url_tokens(F.col("host"), F.col("path"))))
     tokens = F.col("__tokens").alias("tokens")
-    mined = kept(mine_rules(judged.where("__fit is not null")
-                            .select(tokens, F.col("__fit.verdict").alias("verdict"))), "urls")
+    mined = kept(mine_rules(judged.select(tokens, F.col("__fit.verdict").alias("verdict"))), "urls")
     index = mined.select(F.explode("tokens").alias("token"), F.size("tokens").alias("size"),
                          F.struct("confidence", F.size("tokens").alias("size"), "support",
                                   "verdict", "tokens").alias("mined"))

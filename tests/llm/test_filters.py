@@ -109,3 +109,13 @@ def test_mined_url_rules(spark):
     rows = [(["host:ads", "host:x"], "block")] * 30 + [(["host:x"], "allow")] * 300
     mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
     assert ("block", ["host:ads"]) in [(r.verdict, r.tokens) for r in mined.collect()]
+
+
+def test_undecided_and_long_urls_when_mining(spark):
+    rare = [f"path:a{i}" for i in range(19)]
+    rows = ([(["host:net", "path:es"], "block")] * 50 + [(["host:net"], None)] * 200
+            + [([*(f"{t}-{n}" for t in rare), "path:zz"], "block") for n in range(50)])
+    mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    found = [(r.verdict, r.tokens) for r in mined]
+    assert ("block", ["path:es"]) in found and ("block", ["path:zz"]) in found
+    assert ("block", ["host:net"]) not in found
