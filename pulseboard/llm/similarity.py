@@ -108,9 +108,17 @@ def _shared(keys: np.ndarray, hashes: np.ndarray, _: np.ndarray) -> pa.RecordBat
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """False only for sets, given by their sketches, that differ too much to be linked."""
-    bits = [F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(LONGS)]
-    return (100 + percent) * sum(bits) <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+    """False only for sets that differ too much to be linked. The names of the columns or fields of their
+    sketches start with ``a`` and ``b``."""
+    bits = [F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(LONGS)]
+    return (100 + percent) * sum(bits) <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+
+
+def _flat(frame: DataFrame, sketch: str, start: str) -> DataFrame:
+    """``frame`` with a column for each field of ``sketch``: a join that compares many pairs reads columns
+    far faster than fields."""
+    return frame.select(*[c for c in frame.columns if c != sketch],
+                        *[F.col(f"{sketch}.{name}").alias(start + name) for name in SKETCH_FIELDS])
 
 
 def parity_sketches(hashes: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
@@ -160,7 +168,7 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
     centres = ranked.groupBy("region").agg(F.max(F.struct("rank", "sketch")).alias("top")).select(
         "region", F.col("top.rank.key").alias("centre"), F.col("top.sketch").alias("centre_sketch"))
     members = ranked.join(centres, "region").where("key <> centre")
-    near_centre = measure(members.where(_may_link("centre_sketch", "sketch", percent))
+    near_centre = measure(members.where(_may_link("centre_sketch.", "sketch.", percent))
                           .select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct())
     members = kept(members.drop("centre_sketch").join(
         near_centre.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
@@ -182,9 +190,9 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
         if pivots.isEmpty():
             return groups
         near = F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= reach, F.lit(True))
-        pairs = (pivots.join(grouped, "region")
+        pairs = (_flat(pivots, "pivot_sketch", "pivot_").join(_flat(grouped, "sketch", "own_"), "region")
                  .where((F.col("component") != F.col("pivot_component")) & near
-                        & _may_link("pivot_sketch", "sketch", percent))
+                        & _may_link("pivot_", "own_", percent))
                  .select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b"))
                  .distinct())
         links = measure(pairs).where("linked").select("a", "b")
@@ -193,7 +201,7 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
                                      .toDF("a", "b")), "similar")
         members = kept(members.join(pivots.select("region", F.col("pivot").alias("key")),
                                     ["region", "key"], "left_anti"), "similar")
-        pivots_at_once *= 4
+        pivots_at_once *= 8
 
 
 def row_mark(key: str, text: str) -> Column:
