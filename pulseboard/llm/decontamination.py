@@ -3,18 +3,20 @@
 A shingle is five words in a row, and weighs as much as it is long. A passage as similar as asked
 for holds so much of an item that it can't miss all of any shingles that weigh more than the rest.
 So a few shingles of each item are enough to find every place in question. There, all runs of
-words that could be the item are compared with it.
+words that could be the item are compared with it. Items that are too short for that are looked for
+word by word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pulseboard.llm.tables import kept, let, read_table, words
 
-LEAST_WORDS = 6  # of an item; shorter ones are everyday phrases and are left out
+LEAST_WORDS = 6  # of an item that is compared by its shingles; shorter ones must be repeated exactly
 SHINGLE = 5
 SIMILAR = 0.8
 BLOCKS, BITS = 4, 16  # of a shingle's hash
@@ -66,35 +68,60 @@ def _best(near: Column, lead: Column) -> Column:
     return let(_shingles(near), over_starts)
 
 
+def _known(hashes: DataFrame) -> Callable[[Column], Column]:
+    """Whether a value can be one of the ``hash`` column: flags of the values that each block of a hash can
+    have, whatever the number of items."""
+    flags = [bytearray(1 << BITS) for _ in range(BLOCKS)]
+    for row in (hashes.select(F.posexplode(F.array(*[_block(F.col("hash"), i) for i in range(BLOCKS)])))
+                .distinct().collect()):
+        flags[row.pos][row.col] = 1
+    tables = [F.lit(bytes(f)) for f in flags]
+    return lambda value: reduce(Column.__and__, [
+        F.substring(t, _block(value, i) + 1, F.lit(1)) == F.lit(b"\x01") for i, t in enumerate(tables)])
+
+
+def _exact(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(``doc``, ``item``, ``similarity``) for the short ones of ``items`` (``item``, ``item_words``), whose
+    words are in a document one after the other; None if there are no short ones."""
+    short = kept(items.where(F.size("item_words").between(1, LEAST_WORDS - 1)), "decontamination")
+    lengths = sorted(row[0] for row in short.select(F.size("item_words")).distinct().collect())
+    if not lengths:
+        return None
+    known = _known(short.select(F.xxhash64("item_words").alias("hash")))
+
+    def of_length(tokens: Column, n: int) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(tokens) - n + 1), lambda i: F.slice(tokens, i, n))
+        return F.when(F.size(tokens) >= n, F.filter(runs, lambda run: let(F.xxhash64(run), known))).otherwise(
+            F.array().cast("array<array<string>>"))
+
+    def phrases(tokens: Column) -> Column:
+        return F.array_distinct(F.concat(*[of_length(tokens, n) for n in lengths]))
+
+    return (docs.select("doc", F.explode(let(words(F.lower("doc_text")), phrases)).alias("item_words"))
+            .join(short, "item_words").select("doc", "item", F.lit(1.0).alias("similarity")))
+
+
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """(``key``, ``item_key``, ``similarity``) for each item that a document contains.
 
     Case is ignored. An item is contained if as many words in a row have a weighted Jaccard
     similarity of 0.8 or more with it; all such items are found, wherever their words were changed.
-    Null and empty texts contain nothing, items of fewer than six words are not looked for, and
-    repeated keys give one row with the highest similarity.
+    An item of fewer than six words is contained if they all are, one after the other. Null and empty
+    texts contain nothing, null and empty items are in no text, and repeated keys give one row with the
+    highest similarity.
     """
+    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("doc_text"))
+    items = items.select(F.col(item_key).alias("item"), words(F.lower(item_text)).alias("item_words"))
     listed = kept(
-        items.select(F.col(item_key).alias("item"), words(F.lower(item_text)).alias("item_words"))
-        .where(F.size("item_words") >= LEAST_WORDS)
+        items.where(F.size("item_words") >= LEAST_WORDS)
         .withColumn("own", F.array_distinct(_shingles(F.col("item_words"))))
         .withColumn("weight", _weight(F.col("own")))
         .withColumn("telling", _telling(F.col("own"), F.col("weight"))), "decontamination")
     longest = listed.agg(F.max(F.size("item_words"))).first()[0] or LEAST_WORDS
     index = kept(listed.select("*", F.explode("telling").alias("shingle")).withColumn(
         "hash", F.xxhash64(F.split("shingle", " "))).drop("shingle"), "decontamination")
-    # Flags of the values that each block of a hash can have, whatever the number of items.
-    flags = [bytearray(1 << BITS) for _ in range(BLOCKS)]
-    for row in (index.select(F.posexplode(F.array(*[_block(F.col("hash"), i)
-                                                    for i in range(BLOCKS)])))
-                .distinct().collect()):
-        flags[row.pos][row.col] = 1
-    tables = [F.lit(bytes(f)) for f in flags]
-
-    def known(value: Column) -> Column:
-        return reduce(Column.__and__, [F.substring(t, _block(value, i) + 1, F.lit(1))
-                                       == F.lit(b"\x01") for i, t in enumerate(tables)])
+    known = _known(index)
 
     def hits(tokens: Column) -> Column:
         """Places of shingles that can be in the index, with the words around them."""
@@ -106,12 +133,13 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
             lambda hit: hit.isNotNull())
         return F.when(F.size(tokens) >= SHINGLE, found)
 
-    seen = (docs.select(F.col(key).alias("doc"),
-                        F.explode(let(words(F.lower(text)), hits)).alias("hit"))
+    seen = (docs.select("doc", F.explode(let(words(F.lower("doc_text")), hits)).alias("hit"))
             .select("doc", "hit.*"))
-    return (seen.join(index, "hash")
-            .select("doc", "item", _best(F.col("near"), F.col("lead")).alias("similarity"))
-            .where(F.col("similarity") >= SIMILAR)
+    found = (seen.join(index, "hash")
+             .select("doc", "item", _best(F.col("near"), F.col("lead")).alias("similarity"))
+             .where(F.col("similarity") >= SIMILAR))
+    exact = _exact(docs, items)
+    return ((found if exact is None else found.union(exact))
             .groupBy(F.col("doc").alias(key), F.col("item").alias(item_key))
             .agg(F.max("similarity").alias("similarity")))
 

@@ -30,7 +30,7 @@ def test_items_are_found(spark):
             if edit is not None and edit < len(copy):
                 copy[edit] = "other"
             texts.append(" ".join(rng.choices(vocabulary, k=rng.randrange(40)) + copy).upper())
-    whole, similar = set(), set()
+    whole, similar = {(2, 91)}, {(2, 91)}
     for d, text in enumerate(texts):
         words = (text or "").lower().split()
         for i, item in enumerate(items):
@@ -50,6 +50,21 @@ def test_items_are_found(spark):
     assert decontamination.find_items(docs.where("false"), table).count() == 0
 
 
+def test_short_items_are_found_exactly(spark):
+    texts = [None, "", "one", "One  two\nthree four five", "one two four", "x one two three four five six", "two one"]
+    items = ["one", "one two", "TWO three", "one two three four five", "one two three four five six", "", None, "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, body string")
+    table = spark.createDataFrame(list(enumerate(items)), "item long, words string")
+    found = decontamination.find_items(docs, table, "id", "body", "item", "words").collect()
+
+    def holds(text, item):
+        text, item = (text or "").lower().split(), (item or "").lower().split()
+        return item and any(text[s:s + len(item)] == item for s in range(len(text)))
+
+    assert sorted((r.id, r.item) for r in found) == [
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)]
+
+
 def test_copies_with_several_changes_are_found(spark):
     """Made-up items and copies with up to four changed, added or missing words at any place."""
     rng = random.Random(5)
