@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pulseboard.llm.shingles import pieces
 from pulseboard.llm.similarity import (SKETCH, first_of_groups, linked_sets, measured, parity_sketches,
-                                       region_sketches, row_mark, set_keys, shingle_sets, whole_sets)
+                                       region_sketches, row_mark, set_keys, shingle_sets, texts_of_sets)
 from pulseboard.llm.tables import kept, read_table
 
 KEPT = 48
@@ -96,7 +96,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, key: str = "
         for c in "ab":
             near = near.join(low.select(F.col("key").alias(c), F.col("low").alias(f"low_{c}")), c)
         return measured(near.where(may_be_similar("low_a", "low_b")).select("a", "b"),
-                        lambda keys: whole_sets(docs, rows, keys, n, key, text), percent)
+                        lambda keys: texts_of_sets(docs, rows, keys, key, text), n, percent)
 
     named = first_of_groups(rows, linked_sets(lists, region_sketches(rows, lists), percent, measure), key)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key))

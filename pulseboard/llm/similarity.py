@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pulseboard.llm.components import components
 from pulseboard.llm.shingles import (PACKED, meeting, mixed, n_buckets, pack, pieces, windows,
                                      word_hashes)
-from pulseboard.llm.tables import kept, read_table
+from pulseboard.llm.tables import kept, kept_briefly, read_table
 
 LONGS = 16  # of a parity sketch
 SKETCH_FIELDS = ["size", *[f"s{i}" for i in range(LONGS)]]
@@ -132,18 +132,27 @@ def parity_sketches(hashes: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=SKETCH_FIELDS)
 
 
-def measured(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) with their exact distance ``away`` and whether they are ``linked``. ``sets_of``
-    takes keys and returns their full sets; those of other texts are neither computed nor moved."""
+def measured(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) with their exact distance ``away`` and whether they are ``linked``. ``texts_of``
+    takes keys and returns a text of each; other texts are not moved. Texts are hashed where a pair meets,
+    as their full sets take several times their room."""
+    @F.arrow_udf("struct<common: long, total: long>")
+    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
+        common, total = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+        for i in range(len(a)):
+            own, other = (shingle_sets(texts.slice(i, 1), n)[0] for texts in (a, b))
+            common[i] = len(np.intersect1d(own, other, assume_unique=True))
+            total[i] = len(own) + len(other)
+        return pa.StructArray.from_arrays([pa.array(common), pa.array(total)], names=["common", "total"])
+
     pairs = kept(pairs, "similar")
-    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("key")))
-    side = {c: sets.select(F.col("key").alias(c), F.col("hashes").alias(f"set_{c}")) for c in "ab"}
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    sized = (pairs.join(side["a"], "a").join(side["b"], "b")
-             .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total")))
-    union = F.col("total") - F.col("common")
-    return kept(sized.select("a", "b", (1 - F.col("common") / union).alias("away"),
-                             (100 * F.col("common") >= percent * union).alias("linked")), "similar")
+    with kept_briefly(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("key"))), "similar") as texts:
+        side = {c: texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
+        sized = kept(pairs.join(side["a"], "a").join(side["b"], "b")
+                     .select("a", "b", compared("text_a", "text_b").alias("sizes")), "similar")
+    common, union = F.col("sizes.common"), F.col("sizes.total") - F.col("sizes.common")
+    return sized.select("a", "b", (1 - common / union).alias("away"),
+                        (100 * common >= percent * union).alias("linked"))
 
 
 def telling_regions(regions: DataFrame) -> DataFrame:
@@ -209,25 +218,17 @@ def row_mark(key: str, text: str) -> Column:
     return F.xxhash64(key, text)
 
 
-def whole_sets(docs: DataFrame, keyed: DataFrame, keys: DataFrame, n: int, key: str, text: str) -> DataFrame:
-    """The full shingle sets of ``keys`` (``key``), each once, as ``hashes``.
+def texts_of_sets(docs: DataFrame, keyed: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+    """(``key``, ``text``): one text for each of the shingle sets ``keys`` (``key``).
 
     ``keyed`` has the ``__key`` of the set of each row of ``docs``, and its ``row_mark`` as ``__row``. One
-    row stands for each set, so that copies are neither moved nor hashed.
+    row stands for each set, so that copies are not moved.
     """
-    @F.arrow_udf("array<long>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        own = [shingle_sets(texts.slice(i, 1), n)[0] for i in range(len(texts))]
-        ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(
-            np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)))
-
     wanted = kept(keys.distinct(), "similar")
     chosen = kept(keyed.select(F.col("__key").alias("key"), "__row").join(wanted, "key", "left_semi")
                   .groupBy("key").agg(F.min("__row").alias("__row")), "similar")
-    texts = (docs.select(row_mark(key, text).alias("__row"), F.col(text).alias("__text")).join(chosen, "__row")
-             .groupBy("__row", "key").agg(F.first("__text").alias("__text")))
-    return kept(texts.select("key", hashed("__text").alias("hashes")), "similar")
+    return (docs.select(row_mark(key, text).alias("__row"), F.col(text).alias("__text")).join(chosen, "__row")
+            .groupBy("__row", "key").agg(F.first("__text").alias("text")).select("key", "text"))
 
 
 def region_sketches(keyed: DataFrame, regions: DataFrame) -> DataFrame:
@@ -284,7 +285,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     light = kept(known.select(*[c for c in known.columns if c not in (text, "__set")],
                               F.col("__set.sketch").alias("__sketch"), row_mark(key, text).alias("__row")), "similar")
     groups = linked_sets(regions, region_sketches(light, regions), percent, lambda pairs: measured(
-        pairs, lambda keys: whole_sets(docs, light, keys, n, key, text), percent))
+        pairs, lambda keys: texts_of_sets(docs, light, keys, key, text), n, percent))
     named = first_of_groups(light, groups, key)
     return ((known if with_text else light).join(named, "__key", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))

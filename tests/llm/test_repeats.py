@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import pytest
 
-from pulseboard.llm import near_duplicates, similarity, substrings
+from pulseboard.llm import near_duplicates, similarity, substrings, tables
 from pulseboard.llm.components import components
 
 
@@ -120,3 +123,21 @@ def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (100, 100), (90, 100)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(41), 0), 90: 90, 100: 90}
+
+
+def test_tables_of_a_step_leave_the_disks(spark, tmp_path):
+    """A table kept for a ``with`` block is emptied after it, and the session's own setting stays."""
+    docs = spark.createDataFrame([(i % 7, f"text {i}") for i in range(100)], "k long, text string")
+    before = spark.conf.get(tables.DROP_SHUFFLES)
+    with tables.kept_briefly(docs.repartition(4, "k"), "test") as table:
+        assert table.count() == 100
+        files = [url2pathname(urlparse(name).path) for name in table.inputFiles()]
+    assert files and not any(os.path.exists(name) for name in files)
+    assert spark.conf.get(tables.DROP_SHUFFLES) == before
+
+
+def test_pairs_are_measured_by_their_full_sets(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    texts = spark.createDataFrame([(1, "a b c d e"), (2, "A b c d e f"), (3, "x y")], "key long, text string")
+    found = similarity.measured(pairs, lambda keys: texts.join(keys.distinct(), "key"), 2, 80).collect()
+    assert {(r.a, r.b, round(r.away, 6), r.linked) for r in found} == {(1, 2, 0.2, True), (1, 3, 1.0, False)}
