@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pulseboard.session import apply_job_conf
+from pulseboard.session import apply_job_conf, deal_finely
 
 FEED_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -79,7 +79,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``tables_dir`` under its declared schema."""
     apply_job_conf(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    deal_finely(spark, table.rdd.getNumPartitions())
+    return table
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,9 @@ from pulseboard.functions.sql_functions import register_sql_functions
 from pulseboard.operators.histogram import auto_bin_width, auto_histogram, bounded_histogram
 from pulseboard.operators.slices import slice_metrics
 from pulseboard.plans import present
+from pulseboard.session import SHUFFLE_PARTS
 from pulseboard.sources.sql import register_dataset, run_sql
+from pulseboard.sources.tables import load
 
 UTC = dt.timezone.utc
 
@@ -83,3 +85,17 @@ def test_histograms(spark):
     p = spark.createDataFrame([(0.0,), (0.049,), (0.05,), (1.0,), (None,)], "p double")
     b = {r.bin: r.iterations for r in bounded_histogram(spark, p, "p", 0.05, 20, "iterations").collect()}
     assert len(b) == 20 and b[0] == 2 and b[1] == 1 and b[19] == 1
+
+
+def test_parts_of_a_shuffle_follow_the_size_of_the_tables(spark, tmp_path):
+    """More files mean more tasks and more parts of a shuffle, not larger ones."""
+    rows = spark.range(80).selectExpr("id AS user_id", "id AS post_id", "'view' AS action")
+    rows.repartition(80).write.parquet(f"{tmp_path}/feed_actions.parquet")
+    before = spark.conf.get(SHUFFLE_PARTS, None)
+    try:
+        feed = load(spark, str(tmp_path)).feed
+        tasks = feed.rdd.getNumPartitions()
+        assert tasks >= len(feed.inputFiles()) / 4  # opening a file counts as 4 MB
+        assert int(spark.conf.get(SHUFFLE_PARTS)) >= 2 * tasks
+    finally:
+        spark.conf.unset(SHUFFLE_PARTS) if before is None else spark.conf.set(SHUFFLE_PARTS, before)
