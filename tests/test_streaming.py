@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseboard.plans import anomaly, mart, quality
-from pulseboard.streaming import jobs, slots
+from pulseboard.streaming import ingest, jobs, slots
+from pulseboard.streaming.sources import read_stream
 from tests.compare import assert_same, duck, rows_of_duck
 
 LAST_SLOT_SQL = slots.STREAM_SLOT_METRICS_SQL
@@ -70,6 +71,26 @@ def test_stream_ingest_equals_batch_ingest(spark, sf_dir, con, tmp_path):
     assert_same(out, con, quality.INGEST_FEED_ACTIONS_SQL)
 
 
+def test_stream_ingest_drops_old_state_with_the_next_batch(spark, tmp_path):
+    """One batch for each arrival; the later one finds a recent copy and forgets old rows."""
+    paths = ingest.StreamIngestPaths(*(str(tmp_path / x) for x in ("clean", "bad", "checkpoint")))
+    setting = spark.conf.get(ingest.EMPTY_BATCHES)
+
+    def arrive(*rows):
+        events = spark.createDataFrame([(u, "view", t) for u, t in rows], "user_id long, action string, time string")
+        events.withColumn("post_id", F.lit(1).cast("long")).withColumn("time", F.to_timestamp("time")) \
+              .coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_actions.parquet"))
+        clean, bad = ingest.start_ingest(read_stream(spark, str(tmp_path), "feed_actions"), paths)
+        assert clean.awaitTermination(120) and bad.awaitTermination(120)
+        return clean.lastProgress
+
+    assert arrive((1, "2024-05-01 10:00:00"), (2, "2024-05-01 11:00:00"), (3, "2024-05-09 10:00:00")).batchId == 0
+    later = arrive((3, "2024-05-09 10:00:00"), (4, "2024-05-09 12:00:00"))
+    assert later.batchId == 1 and later.stateOperators[0].numRowsRemoved == 2
+    assert sorted(r.user_id for r in spark.read.parquet(paths.clean).collect()) == [1, 2, 3, 4]
+    assert spark.conf.get(ingest.EMPTY_BATCHES) == setting
+
+
 def test_incremental_mart_equals_backfill(spark, sf_dir, tmp_path):
     inc = jobs.run_daily_mart_incremental(spark, sf_dir, str(tmp_path / "m"))
     back = mart.run_daily_mart_backfill(spark, sf_dir, str(tmp_path / "b"))
