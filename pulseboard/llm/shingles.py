@@ -26,9 +26,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Slices of ``texts`` with about ``PIECE`` characters each."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+def pieces(texts: pa.Array, *others: pa.Array) -> Iterator[slice]:
+    """Slices of ``texts`` with about ``PIECE`` characters each, with those of ``others`` in the same rows."""
+    ends = np.cumsum(sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                         for t in (texts, *others)))
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0

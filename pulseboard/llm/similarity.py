@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pulseboard.llm.components import components
 from pulseboard.llm.shingles import (PACKED, meeting, mixed, n_buckets, pack, pieces, windows,
                                      word_hashes)
-from pulseboard.llm.tables import kept, kept_briefly, read_table
+from pulseboard.llm.tables import kept, kept_briefly, parted, read_table
 
 LONGS = 16  # of a parity sketch
 SKETCH_FIELDS = ["size", *[f"s{i}" for i in range(LONGS)]]
@@ -139,16 +139,22 @@ def measured(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: in
     @F.arrow_udf("struct<common: long, total: long>")
     def compared(a: pa.Array, b: pa.Array) -> pa.Array:
         common, total = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
-        for i in range(len(a)):
-            own, other = (shingle_sets(texts.slice(i, 1), n)[0] for texts in (a, b))
-            common[i] = len(np.intersect1d(own, other, assume_unique=True))
-            total[i] = len(own) + len(other)
+        for piece in pieces(a, b):
+            count = piece.stop - piece.start
+            sets = [shingle_sets(texts.slice(piece.start, count), n) for texts in (a, b)]
+            hashes, owners = (np.concatenate(both) for both in zip(*sets))
+            order = np.lexsort((hashes, owners))
+            hashes, owners = hashes[order], owners[order]
+            twice = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
+            common[piece] = np.bincount(owners[1:][twice], minlength=count)
+            total[piece] = np.bincount(owners, minlength=count)
         return pa.StructArray.from_arrays([pa.array(common), pa.array(total)], names=["common", "total"])
 
     pairs = kept(pairs, "similar")
     with kept_briefly(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("key"))), "similar") as texts:
         side = {c: texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
-        sized = kept(pairs.join(side["a"], "a").join(side["b"], "b")
+        spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism)  # few texts are broadcast
+        sized = kept(spread.join(side["a"], "a").join(side["b"], "b")
                      .select("a", "b", compared("text_a", "text_b").alias("sizes")), "similar")
     common, union = F.col("sizes.common"), F.col("sizes.total") - F.col("sizes.common")
     return sized.select("a", "b", (1 - common / union).alias("away"),
@@ -173,33 +179,29 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
     """
     meets = kept(telling_regions(regions), "similar")
     rank = meets.groupBy("key").agg(F.struct(F.sum("size"), "key").alias("rank"))
-    ranked = kept(meets.drop("size").join(rank.join(sets.select("key", "sketch"), "key"), "key"), "similar")
-    centres = ranked.groupBy("region").agg(F.max(F.struct("rank", "sketch")).alias("top")).select(
-        "region", F.col("top.rank.key").alias("centre"), F.col("top.sketch").alias("centre_sketch"))
-    members = ranked.join(centres, "region").where("key <> centre")
-    near_centre = measure(members.where(_may_link("centre_sketch.", "sketch.", percent))
-                          .select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct())
-    members = kept(members.drop("centre_sketch").join(
-        near_centre.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
-        ["centre", "key"], "left"), "similar")  # those too far for a link are not measured
+    ranked = kept(meets.drop("size").join(rank, "key"), "similar")
+    centres = ranked.groupBy("region").agg(F.max("rank").alias("top")).select("region", F.col("top.key").alias("centre"))
+    members = kept(ranked.join(centres, "region").where("key <> centre"), "similar")
+    # Sketches take far more room than keys: they join pairs, and later the few regions that are left.
+    sketches = {c: _flat(sets.select(F.col("key").alias(c), "sketch"), "sketch", f"{c}_") for c in "ab"}
+    near_centre = measure(members.select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
+                          .join(sketches["a"], "a").join(sketches["b"], "b")
+                          .where(_may_link("a_", "b_", percent)).select("a", "b"))
     groups = kept(components(near_centre.where("linked").select("a", "b")), "similar")
+    members = members.join(near_centre.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
+                           ["centre", "key"], "left")  # those too far for a link are not measured
     reach, pivots_at_once = 1 - percent / 100 + 1e-9, 4
     while True:
-        of_centre = groups.select(F.col("key").alias("centre"), F.col("component").alias("main"))
-        grouped = (members.join(groups, "key", "left").join(of_centre, "centre", "left")
-                   .withColumn("component", F.coalesce("component", "key"))
-                   .withColumn("main", F.coalesce("main", "centre")))
-        # Regions in which all are connected are done.
-        outside = grouped.where("component <> main").select(
-            "region", F.col("key").alias("pivot"), F.col("component").alias("pivot_component"),
-            F.col("away").alias("pivot_away"), F.col("sketch").alias("pivot_sketch"), "rank")
-        place = F.row_number().over(Window.partitionBy("region").orderBy(F.desc("rank")))
-        pivots = kept(outside.withColumn("place", place)
-                      .where(F.col("place") <= pivots_at_once).drop("place", "rank"), "similar")
-        if pivots.isEmpty():
+        members = kept(unconnected(members, groups), "similar")
+        if members.isEmpty():
             return groups
+        is_pivot = F.col("outside") & (F.col("place") <= pivots_at_once)
+        own = _flat(members.select("region", "key", "component", "away").join(sets, "key"), "sketch", "own_")
+        pivots = _flat(members.where(is_pivot).select(
+            "region", "key", F.col("component").alias("pivot_component"), F.col("away").alias("pivot_away"))
+            .join(sets, "key").withColumnRenamed("key", "pivot"), "sketch", "pivot_")
         near = F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= reach, F.lit(True))
-        pairs = (_flat(pivots, "pivot_sketch", "pivot_").join(_flat(grouped, "sketch", "own_"), "region")
+        pairs = (pivots.join(own, "region")
                  .where((F.col("component") != F.col("pivot_component")) & near
                         & _may_link("pivot_", "own_", percent))
                  .select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b"))
@@ -208,11 +210,22 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
         if not links.isEmpty():
             groups = kept(components(groups.select("key", "component").union(links)
                                      .toDF("a", "b")), "similar")
-        members = kept(members.join(pivots.select("region", F.col("pivot").alias("key")),
-                                    ["region", "key"], "left_anti"), "similar")
+        members = members.where(~is_pivot).drop("component", "outside", "place")
         pivots_at_once *= 8
 
 
+def unconnected(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` of the regions in which some are not connected with the centre, with the ``component`` of
+    each, whether it is ``outside`` that of the centre, and its ``place``: those outside come first."""
+    of_centre = groups.select(F.col("key").alias("centre"), F.col("component").alias("main"))
+    by_rank = Window.partitionBy("region").orderBy(F.desc("outside"), F.desc("rank"))
+    return (members.join(groups, "key", "left").join(of_centre, "centre", "left")
+            .withColumn("component", F.coalesce("component", "key"))
+            .withColumn("outside", F.col("component") != F.coalesce("main", "centre")).drop("main")
+            .withColumn("some", F.first("outside").over(by_rank))
+            .withColumn("place", F.row_number().over(by_rank)).where("some").drop("some"))
+
+
 def row_mark(key: str, text: str) -> Column:
     """Tells rows apart, save repeated ones, without Python."""
     return F.xxhash64(key, text)
@@ -222,12 +235,14 @@ def texts_of_sets(docs: DataFrame, keyed: DataFrame, keys: DataFrame, key: str,
     """(``key``, ``text``): one text for each of the shingle sets ``keys`` (``key``).
 
     ``keyed`` has the ``__key`` of the set of each row of ``docs``, and its ``row_mark`` as ``__row``. One
-    row stands for each set, so that copies are not moved.
+    row stands for each set, so that copies are not moved, nor are the texts of other sets.
     """
     wanted = kept(keys.distinct(), "similar")
     chosen = kept(keyed.select(F.col("__key").alias("key"), "__row").join(wanted, "key", "left_semi")
                   .groupBy("key").agg(F.min("__row").alias("__row")), "similar")
-    return (docs.select(row_mark(key, text).alias("__row"), F.col(text).alias("__text")).join(chosen, "__row")
+    texts, _ = parted(docs.select(row_mark(key, text).alias("__row"), F.col(text).alias("__text")), "__row",
+                      chosen.select("__row"))
+    return (texts.join(chosen, "__row")
             .groupBy("__row", "key").agg(F.first("__text").alias("text")).select("key", "text"))
 
 

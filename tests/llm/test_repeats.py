@@ -141,3 +141,12 @@ def test_pairs_are_measured_by_their_full_sets(spark):
     texts = spark.createDataFrame([(1, "a b c d e"), (2, "A b c d e f"), (3, "x y")], "key long, text string")
     found = similarity.measured(pairs, lambda keys: texts.join(keys.distinct(), "key"), 2, 80).collect()
     assert {(r.a, r.b, round(r.away, 6), r.linked) for r in found} == {(1, 2, 0.2, True), (1, 3, 1.0, False)}
+
+
+def test_few_rows_are_parted_from_a_large_table(spark):
+    table = spark.range(20000).selectExpr("id", "xxhash64(id) as mark")
+    some, others = tables.parted(table, "mark", table.where("id % 100 = 7").select("mark"))
+    some, others = ({r.id for r in part.collect()} for part in (some, others))
+    assert some >= set(range(7, 20000, 100)) and len(some) < 220
+    assert not some & others and len(some | others) == 20000
+    assert tables.parted(table, "mark", table.where("false").select("mark"))[1].count() == 20000
