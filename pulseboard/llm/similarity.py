@@ -211,7 +211,7 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
             groups = kept(components(groups.select("key", "component").union(links)
                                      .toDF("a", "b")), "similar")
         members = members.where(~is_pivot).drop("component", "outside", "place")
-        pivots_at_once *= 8
+        pivots_at_once *= 64
 
 
 def unconnected(members: DataFrame, groups: DataFrame) -> DataFrame:

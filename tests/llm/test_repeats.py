@@ -150,3 +150,12 @@ def test_few_rows_are_parted_from_a_large_table(spark):
     assert some >= set(range(7, 20000, 100)) and len(some) < 220
     assert not some & others and len(some | others) == 20000
     assert tables.parted(table, "mark", table.where("false").select("mark"))[1].count() == 20000
+
+
+def test_connected_regions_are_done(spark):
+    """Only regions with members that are not connected with the centre are looked at again."""
+    members = spark.createDataFrame([(1, 2, 1), (1, 3, 1), (2, 2, 1), (2, 4, 1), (2, 5, 1)],
+                                    "region long, key long, centre long").selectExpr("*", "key as rank")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "key long, component long")
+    found = similarity.unconnected(members, groups).select("region", "key", "component", "outside", "place")
+    assert sorted(map(tuple, found.collect())) == [(2, 2, 1, False, 3), (2, 4, 4, True, 2), (2, 5, 5, True, 1)]
