@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pulseboard.llm.shingles import pieces
-from pulseboard.llm.similarity import (SKETCH, first_of_groups, linked_sets, measured, parity_sketches,
-                                       region_sketches, row_mark, set_keys, shingle_sets, texts_of_sets)
+from pulseboard.llm.similarity import (SKETCH, component_of, first_of_groups, linked_sets, measured,
+                                       parity_sketches, region_sketches, row_mark, set_keys, shingle_sets,
+                                       texts_of_sets)
 from pulseboard.llm.tables import kept, read_table
 
 KEPT = 48
@@ -99,8 +100,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, key: str = "
                         lambda keys: texts_of_sets(docs, rows, keys, key, text), n, percent)
 
     named = first_of_groups(rows, linked_sets(lists, region_sketches(rows, lists), percent, measure), key)
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key))
-    return (rows.join(named, "__key", "left").withColumn("component_id", component)
+    return (rows.join(named, "__key", "left").withColumn("component_id", component_of(key))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))).drop("__key", "__row", "__sketch"))
 
 

@@ -254,15 +254,22 @@ def region_sketches(keyed: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def first_of_groups(keyed: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """(``key``, ``component_id``): for each shingle set the smallest document key of its group. ``keyed``
-    has a row for each document, with the ``key`` of its set as ``__key``."""
+    """(``__key``, ``component_id``): for each shingle set of a group of two documents or more the smallest
+    document key of the group. ``keyed`` has a row for each document, with the key of its set as ``__key``."""
     ids = kept(keyed.where("n_shingles > 0").groupBy(F.col("__key").alias("key"))
-               .agg(F.min(key).alias("first")).join(groups, "key", "left")
+               .agg(F.min(key).alias("first"), F.count("*").alias("rows")).join(groups, "key", "left")
+               .where("rows > 1 or component is not null")
                .withColumn("component", F.coalesce("component", "key")), "similar")
     return ids.join(ids.groupBy("component").agg(F.min("first").alias("component_id")),
                     "component").select(F.col("key").alias("__key"), "component_id")
 
 
+def component_of(key: str) -> Column:
+    """The ``component_id`` of a document after a left join with ``first_of_groups``: its own ``key`` if it
+    is in no group."""
+    return F.when(F.col("n_shingles") > 0, F.coalesce("component_id", key)).otherwise(F.col(key))
+
+
 def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
                   text: str = "text", with_text: bool = True) -> DataFrame:
     """``docs`` with ``n_shingles`` and ``component_id``, the smallest key of the group.
@@ -295,16 +302,26 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
 
     regions = kept(meeting(docs.select(text).mapInArrow(signed, PACKED), buckets, _shared,
                            "region long, key long", exact=False), "similar")
-    known = (docs.drop("n_shingles", "component_id").withColumn("__set", identity(F.col(text)))
-             .withColumn("n_shingles", F.col("__set.sketch.size")).withColumn("__key", F.col("__set.key")))
+
+    def described(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("__set", identity(F.col(text)))
+                .withColumn("n_shingles", F.col("__set.sketch.size")).withColumn("__key", F.col("__set.key")))
+
+    marked = docs.drop("n_shingles", "component_id").withColumn("__row", row_mark(key, text))
+    known = described(marked)
     light = kept(known.select(*[c for c in known.columns if c not in (text, "__set")],
-                              F.col("__set.sketch").alias("__sketch"), row_mark(key, text).alias("__row")), "similar")
+                              F.col("__set.sketch").alias("__sketch")), "similar")
     groups = linked_sets(regions, region_sketches(light, regions), percent, lambda pairs: measured(
         pairs, lambda keys: texts_of_sets(docs, light, keys, key, text), n, percent))
     named = first_of_groups(light, groups, key)
-    return ((known if with_text else light).join(named, "__key", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                        .otherwise(F.col(key))).drop("__key", "__row", "__set", "__sketch"))
+    if with_text:  # texts that are in no group stay where they are
+        named = kept(named, "similar")
+        grouped, alone = parted(marked, "__row", light.join(named, "__key", "left_semi").select("__row"))
+        found = described(grouped).join(named, "__key", "left").unionByName(
+            described(alone).withColumn("component_id", F.lit(None).cast(docs.schema[key].dataType)))
+    else:
+        found = light.join(named, "__key", "left")
+    return found.withColumn("component_id", component_of(key)).drop("__key", "__row", "__set", "__sketch")
 
 
 def run_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,3 +159,11 @@ def test_connected_regions_are_done(spark):
     groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "key long, component long")
     found = similarity.unconnected(members, groups).select("region", "key", "component", "outside", "place")
     assert sorted(map(tuple, found.collect())) == [(2, 2, 1, False, 3), (2, 4, 4, True, 2), (2, 5, 5, True, 1)]
+
+
+def test_sets_alone_are_in_no_group(spark):
+    keyed = spark.createDataFrame([(1, 10, 3), (2, 10, 3), (3, 11, 3), (4, 12, 3), (5, 13, 3), (6, 0, 0)],
+                                  "doc_id long, __key long, n_shingles long")
+    groups = spark.createDataFrame([(12, 12), (13, 12)], "key long, component long")
+    found = similarity.first_of_groups(keyed, groups, "doc_id").collect()
+    assert sorted(map(tuple, found)) == [(10, 1), (12, 4), (13, 4)]
