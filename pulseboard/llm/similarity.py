@@ -7,7 +7,8 @@ the member that meets most others anywhere, measures all members: the text that
 was made from comes first. Members near it are linked through it. Others become pivots in turn, and by
 the triangle inequality meet only members whose distance from the first pivot differs from theirs
 by no more than the wanted distance. Texts that are already connected are not compared again, and
-a parity sketch, a lower bound of how much two sets differ, spares most other comparisons.
+a parity sketch, a lower bound of how much two sets differ, spares most other comparisons. Large sets
+have a second one that grows with them, as a small one is full and tells them apart no longer.
 """
 
 from __future__ import annotations
@@ -111,7 +112,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for sets that differ too much to be linked. The names of the columns or fields of their
     sketches start with ``a`` and ``b``."""
     bits = [F.bit_count(F.col(f"{a}s{i}").bitwiseXOR(F.col(f"{b}s{i}"))) for i in range(LONGS)]
-    return (100 + percent) * sum(bits) <= (100 - percent) * (F.col(f"{a}size") + F.col(f"{b}size"))
+    return _close(sum(bits), F.col(f"{a}size"), F.col(f"{b}size"), percent)
+
+
+def _close(apart: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    """Whether sets that differ in ``apart`` shingles or more may have a similarity of ``percent``."""
+    return (100 + percent) * apart <= (100 - percent) * (size_a + size_b)
 
 
 def _flat(frame: DataFrame, sketch: str, start: str) -> DataFrame:
@@ -132,6 +138,40 @@ def parity_sketches(hashes: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=SKETCH_FIELDS)
 
 
+def wide_sketches(hashes: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
+    """Parity sketches of those of ``n`` sets that have more shingles than ``parity_sketches`` has cells, with
+    a power of two of cells, as many as shingles at least. Null for the others."""
+    sizes = np.bincount(owners, minlength=n)
+    ends, found = np.cumsum(sizes), [None] * n
+    for i in np.flatnonzero(sizes > 64 * LONGS):
+        cells = 1 << int(sizes[i] - 1).bit_length()
+        places = (hashes[ends[i] - sizes[i]:ends[i]] % np.uint64(cells)).astype(np.int64)
+        found[i] = np.packbits((np.bincount(places, minlength=cells) & 1).astype(bool)).tobytes()
+    return pa.array(found, pa.binary())
+
+
+def least_apart(a: bytes, b: bytes) -> int:
+    """A lower bound of the shingles that are in one of two sets only, from their ``wide_sketches``."""
+    small, large = sorted((np.frombuffer(sketch, np.uint8) for sketch in (a, b)), key=len)
+    while len(large) > len(small):  # half of the cells, each for two
+        large = large[:len(large) // 2] ^ large[len(large) // 2:]
+    return int(np.unpackbits(small ^ large).sum())
+
+
+def without_distant(pairs: DataFrame, wide: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) without those of large sets that differ too much to be linked. ``wide`` has
+    (``key``, ``size``, ``wide``) for large sets."""
+    @F.arrow_udf("long")
+    def apart(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([least_apart(x, y) if x and y else 0 for x, y in zip(a.to_pylist(), b.to_pylist())], pa.int64())
+
+    for c in "ab":
+        pairs = pairs.join(wide.select(F.col("key").alias(c), F.col("size").alias(f"size_{c}"),
+                                       F.col("wide").alias(f"wide_{c}")), c, "left")
+    near = _close(apart("wide_a", "wide_b"), F.col("size_a"), F.col("size_b"), percent)
+    return pairs.where(F.coalesce(near, F.lit(True))).select("a", "b")
+
+
 def measured(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: int, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) with their exact distance ``away`` and whether they are ``linked``. ``texts_of``
     takes keys and returns a text of each; other texts are not moved. Texts are hashed where a pair meets,
@@ -282,14 +322,15 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     """
     buckets, least = n_buckets(docs), percent / 100
 
-    @F.arrow_udf(f"struct<key: long, sketch: {SKETCH}>")
+    @F.arrow_udf(f"struct<key: long, sketch: {SKETCH}, wide: binary>")
     def identity(texts: pa.Array) -> pa.Array:
         parts = []
         for piece in [*pieces(texts)] or [slice(0, 0)]:
             count = piece.stop - piece.start
             found = shingle_sets(texts.slice(piece.start, count), n)
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(set_keys(*found, count)), parity_sketches(*found, count)], names=["key", "sketch"]))
+                [pa.array(set_keys(*found, count)), parity_sketches(*found, count), wide_sketches(*found, count)],
+                names=["key", "sketch", "wide"]))
         return pa.concat_arrays(parts)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,9 +351,14 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
     marked = docs.drop("n_shingles", "component_id").withColumn("__row", row_mark(key, text))
     known = described(marked)
     light = kept(known.select(*[c for c in known.columns if c not in (text, "__set")],
-                              F.col("__set.sketch").alias("__sketch")), "similar")
-    groups = linked_sets(regions, region_sketches(light, regions), percent, lambda pairs: measured(
-        pairs, lambda keys: texts_of_sets(docs, light, keys, key, text), n, percent))
+                              F.col("__set.sketch").alias("__sketch"), F.col("__set.wide").alias("__wide")), "similar")
+    sets = region_sketches(light, regions)
+    wide = kept(light.where("__wide is not null").select(F.col("__key").alias("key"), "n_shingles", "__wide")
+                .join(sets.select("key"), "key", "left_semi").groupBy("key")
+                .agg(F.first("n_shingles").alias("size"), F.first("__wide").alias("wide")), "similar")
+    groups = linked_sets(regions, sets, percent, lambda pairs: measured(
+        without_distant(pairs, wide, percent),
+        lambda keys: texts_of_sets(docs, light, keys, key, text), n, percent))
     named = first_of_groups(light, groups, key)
     if with_text:  # texts that are in no group stay where they are
         named = kept(named, "similar")
@@ -321,7 +367,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
             described(alone).withColumn("component_id", F.lit(None).cast(docs.schema[key].dataType)))
     else:
         found = light.join(named, "__key", "left")
-    return found.withColumn("component_id", component_of(key)).drop("__key", "__row", "__set", "__sketch")
+    return found.withColumn("component_id", component_of(key)).drop("__key", "__row", "__set", "__sketch", "__wide")
 
 
 def run_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

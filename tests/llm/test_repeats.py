@@ -9,6 +9,8 @@ from collections import Counter
 from urllib.parse import urlparse
 from urllib.request import url2pathname
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulseboard.llm import near_duplicates, similarity, substrings, tables
@@ -143,6 +145,21 @@ def test_pairs_are_measured_by_their_full_sets(spark):
     assert {(r.a, r.b, round(r.away, 6), r.linked) for r in found} == {(1, 2, 0.2, True), (1, 3, 1.0, False)}
 
 
+def test_large_sets_that_differ_are_not_compared(spark):
+    """Pairs of large sets are told apart without their texts; all pairs that may be linked are left."""
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(4100)]
+    texts = [" ".join(words) for words in (base, base[:3900], base[:3500], base[2000:] + base[:500], base[::-1], base[:900])]
+    hashes, owners = similarity.shingle_sets(pa.array(texts), 2)
+    sizes, sketches = np.bincount(owners).tolist(), similarity.wide_sketches(hashes, owners, len(texts)).to_pylist()
+    assert [len(s) if s else s for s in sketches] == [1024, 512, 512, 512, 1024, None]
+    wide = spark.createDataFrame([row for row in zip(range(6), sizes, sketches) if row[2]],
+                                 "key long, size long, wide binary")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 6)], "a long, b long")
+    left = similarity.without_distant(pairs, wide, 80).collect()
+    assert sorted(map(tuple, left)) == [(0, 1), (0, 2), (0, 5)]
+
+
 def test_few_rows_are_parted_from_a_large_table(spark):
     table = spark.range(20000).selectExpr("id", "xxhash64(id) as mark")
     some, others = tables.parted(table, "mark", table.where("id % 100 = 7").select("mark"))
