@@ -16,7 +16,7 @@ from pulseboard.llm.shingles import pieces
 from pulseboard.llm.similarity import (SKETCH, component_of, first_of_groups, linked_sets, measured,
                                        parity_sketches, region_sketches, row_mark, set_keys, shingle_sets,
                                        texts_of_sets)
-from pulseboard.llm.tables import kept, read_table
+from pulseboard.llm.tables import in_few, kept, read_table
 
 KEPT = 48
 # Of 48 sampled shingles of two texts with a similarity of 0.85, fewer than 22 are in both once in 10^10 pairs.
@@ -67,6 +67,15 @@ def may_be_similar(a: str, b: str) -> Column:
     return both >= F.floor(F.size(sample) * LEAST_SHARED)
 
 
+def alike(pairs: DataFrame, low: DataFrame) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a``, ``b``) whose smallest hashes ``may_be_similar``. ``low`` has them by
+    ``key``. The hashes of both sides are looked up in one join, and meet in one shuffle."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("key"))
+    of = {c: F.first(F.when(F.col("key") == F.col(c), F.col("low")), ignorenulls=True).alias(f"low_{c}") for c in "ab"}
+    return (low.join(ends, "key").groupBy("a", "b").agg(of["a"], of["b"])
+            .where(may_be_similar("low_a", "low_b")).select("a", "b"))
+
+
 def _ordered(low: str) -> Column:
     """Hashes are unsigned; shifted, they sort as longs."""
     return F.transform(low, lambda h: h.bitwiseXOR(F.lit(-2 ** 63)))
@@ -91,15 +100,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 85, key: str = "
     low = kept(known.where("__set.sketch.size > 0").groupBy("__set.key").agg(F.first("__set.low").alias("low")),
                "duplicates")
     lists = kept(inverted_lists(low), "duplicates")
+    sets = region_sketches(rows, lists)
 
     def measure(pairs: DataFrame) -> DataFrame:
-        near = pairs
-        for c in "ab":
-            near = near.join(low.select(F.col("key").alias(c), F.col("low").alias(f"low_{c}")), c)
-        return measured(near.where(may_be_similar("low_a", "low_b")).select("a", "b"),
-                        lambda keys: texts_of_sets(docs, rows, keys, key, text), n, percent)
+        pairs = kept(pairs, "duplicates")
+        return measured(in_few(alike(pairs, low), pairs),
+                        lambda keys: texts_of_sets(docs, sets, keys, key, text), n, percent)
 
-    named = first_of_groups(rows, linked_sets(lists, region_sketches(rows, lists), percent, measure), key)
+    named = first_of_groups(rows, linked_sets(lists, sets, percent, measure), key)
     return (rows.join(named, "__key", "left").withColumn("component_id", component_of(key))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))).drop("__key", "__row", "__sketch"))
 

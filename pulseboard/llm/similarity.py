@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pulseboard.llm.components import components
 from pulseboard.llm.shingles import (PACKED, meeting, mixed, n_buckets, pack, pieces, windows,
                                      word_hashes)
-from pulseboard.llm.tables import kept, kept_briefly, parted, read_table
+from pulseboard.llm.tables import in_few, kept, kept_briefly, parted, read_table
 
 LONGS = 16  # of a parity sketch
 SKETCH_FIELDS = ["size", *[f"s{i}" for i in range(LONGS)]]
@@ -194,7 +194,7 @@ def measured(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: in
     with kept_briefly(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("key"))), "similar") as texts:
         side = {c: texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"}
         spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism)  # few texts are broadcast
-        sized = kept(spread.join(side["a"], "a").join(side["b"], "b")
+        sized = kept(in_few(spread.join(side["a"], "a").join(side["b"], "b"), texts)
                      .select("a", "b", compared("text_a", "text_b").alias("sizes")), "similar")
     common, union = F.col("sizes.common"), F.col("sizes.total") - F.col("sizes.common")
     return sized.select("a", "b", (1 - common / union).alias("away"),
@@ -223,11 +223,12 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
     centres = ranked.groupBy("region").agg(F.max("rank").alias("top")).select("region", F.col("top.key").alias("centre"))
     members = kept(ranked.join(centres, "region").where("key <> centre"), "similar")
     # Sketches take far more room than keys: they join pairs, and later the few regions that are left.
+    sets = sets.select("key", "sketch")
     sketches = {c: _flat(sets.select(F.col("key").alias(c), "sketch"), "sketch", f"{c}_") for c in "ab"}
-    near_centre = measure(members.select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
-                          .join(sketches["a"], "a").join(sketches["b"], "b")
-                          .where(_may_link("a_", "b_", percent)).select("a", "b"))
-    groups = kept(components(near_centre.where("linked").select("a", "b")), "similar")
+    near_centre = measure(in_few(members.select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
+                                 .join(sketches["a"], "a").join(sketches["b"], "b")
+                                 .where(_may_link("a_", "b_", percent)).select("a", "b"), members))
+    groups = kept(in_few(components(near_centre.where("linked").select("a", "b")), members), "similar")
     members = members.join(near_centre.select(F.col("a").alias("centre"), F.col("b").alias("key"), "away"),
                            ["centre", "key"], "left")  # those too far for a link are not measured
     reach, pivots_at_once = 1 - percent / 100 + 1e-9, 4
@@ -246,14 +247,26 @@ def linked_sets(regions: DataFrame, sets: DataFrame, percent: int,
                         & _may_link("pivot_", "own_", percent))
                  .select(F.least("pivot", "key").alias("a"), F.greatest("pivot", "key").alias("b"))
                  .distinct())
-        links = measure(pairs).where("linked").select("a", "b")
+        links = measure(in_few(pairs, members)).where("linked").select("a", "b")
         if not links.isEmpty():
-            groups = kept(components(groups.select("key", "component").union(links)
-                                     .toDF("a", "b")), "similar")
+            groups = kept(in_few(joined_groups(groups, links), members), "similar")
         members = members.where(~is_pivot).drop("component", "outside", "place")
         pivots_at_once *= 64
 
 
+def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``key``, ``component``) after ``links`` (``a``, ``b``) between their members or other keys. Only
+    the groups that links meet are gone through."""
+    for c in "ab":
+        links = (links.join(groups.select(F.col("key").alias(c), F.col("component").alias(f"of_{c}")), c, "left")
+                 .withColumn(c, F.coalesce(f"of_{c}", c)))
+    moved = kept(in_few(components(links.select("a", "b")), groups), "similar").withColumnRenamed("component", "joined")
+    old = groups.join(moved.withColumnRenamed("key", "component"), "component", "left").select(
+        "key", F.coalesce("joined", "component").alias("component"))
+    new = moved.join(groups, "key", "left_anti").select("key", F.col("joined").alias("component"))
+    return old.union(new)
+
+
 def unconnected(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` of the regions in which some are not connected with the centre, with the ``component`` of
     each, whether it is ``outside`` that of the centre, and its ``place``: those outside come first."""
@@ -271,15 +284,13 @@ def row_mark(key: str, text: str) -> Column:
     return F.xxhash64(key, text)
 
 
-def texts_of_sets(docs: DataFrame, keyed: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+def texts_of_sets(docs: DataFrame, sets: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
     """(``key``, ``text``): one text for each of the shingle sets ``keys`` (``key``).
 
-    ``keyed`` has the ``__key`` of the set of each row of ``docs``, and its ``row_mark`` as ``__row``. One
-    row stands for each set, so that copies are not moved, nor are the texts of other sets.
+    ``sets`` has the ``row_mark`` of one row of ``docs`` for each set as ``__row``, so that copies are not
+    moved, nor are the texts of other sets.
     """
-    wanted = kept(keys.distinct(), "similar")
-    chosen = kept(keyed.select(F.col("__key").alias("key"), "__row").join(wanted, "key", "left_semi")
-                  .groupBy("key").agg(F.min("__row").alias("__row")), "similar")
+    chosen = kept(sets.select("key", "__row").join(keys, "key", "left_semi"), "similar")
     texts, _ = parted(docs.select(row_mark(key, text).alias("__row"), F.col(text).alias("__text")), "__row",
                       chosen.select("__row"))
     return (texts.join(chosen, "__row")
@@ -287,10 +298,10 @@ def texts_of_sets(docs: DataFrame, keyed: DataFrame, keys: DataFrame, key: str,
 
 
 def region_sketches(keyed: DataFrame, regions: DataFrame) -> DataFrame:
-    """(``key``, ``sketch``) of each set in a region. ``keyed`` has both for each document."""
-    return kept(keyed.select(F.col("__key").alias("key"), F.col("__sketch").alias("sketch"))
+    """(``key``, ``sketch``, ``__row``) of each set in a region. ``keyed`` has them for each document."""
+    return kept(keyed.select(F.col("__key").alias("key"), F.col("__sketch").alias("sketch"), "__row")
                 .join(regions.select("key").distinct(), "key", "left_semi")
-                .groupBy("key").agg(F.first("sketch").alias("sketch")), "similar")
+                .groupBy("key").agg(F.first("sketch").alias("sketch"), F.min("__row").alias("__row")), "similar")
 
 
 def first_of_groups(keyed: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -358,7 +369,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "do
                 .agg(F.first("n_shingles").alias("size"), F.first("__wide").alias("wide")), "similar")
     groups = linked_sets(regions, sets, percent, lambda pairs: measured(
         without_distant(pairs, wide, percent),
-        lambda keys: texts_of_sets(docs, light, keys, key, text), n, percent))
+        lambda keys: texts_of_sets(docs, sets, keys, key, text), n, percent))
     named = first_of_groups(light, groups, key)
     if with_text:  # texts that are in no group stay where they are
         named = kept(named, "similar")

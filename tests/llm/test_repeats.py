@@ -184,3 +184,19 @@ def test_sets_alone_are_in_no_group(spark):
     groups = spark.createDataFrame([(12, 12), (13, 12)], "key long, component long")
     found = similarity.first_of_groups(keyed, groups, "doc_id").collect()
     assert sorted(map(tuple, found)) == [(10, 1), (12, 4), (13, 4)]
+
+
+def test_links_join_groups(spark):
+    """Links between groups, their members and new keys, of which other groups are not changed."""
+    groups = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "key long, component long")
+    links = spark.createDataFrame([(6, 2), (7, 6), (3, 4), (2, 1)], "a long, b long")
+    found = similarity.joined_groups(groups, links).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 1), (6, 1), (7, 1), (8, 8), (9, 8)]
+
+
+def test_small_tables_take_few_files(spark):
+    """Not one for each part of a shuffle, which cost more than the rows in them."""
+    source = tables.kept(spark.range(100), "test")
+    dealt = source.repartition(500, "id")
+    few = tables.in_few(dealt, source)
+    assert few.count() == 100 and few.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
