alert_causes: each event is shuffled once, not once per dimension

Symptom: alert_causes wrote 759 MB of shuffle for 0.08 GB of events, and one task held up to 336 MB.
Evidence: Every event was listed under five dimensions before it was shuffled (289 MB), and finished counts were repeated for each alert before the next shuffle (285 MB).
Fix: Events are partitioned by slot and user before they are listed, and finished counts by segment before they meet the alerts. Both use partition counts that follow the number of input splits.
Effect: at 1 GB of input CPU 1485 -> 1115 s, shuffle 9.01 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 470 -> 311 MB; at 6 GB of input CPU 6862 -> 6270 s, shuffle 52.69 -> 23.25 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 8.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 554 -> 269 MB; with hot keys, at 1 GB of input CPU 1337 -> 1297 s, shuffle 7.87 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 554 -> 247 MB.

@@ -34,6 +34,10 @@ def alert_causes(feed: DataFrame, as_of, most: int = 5) -> DataFrame:
     All alerts share one scan for their segments: rows of the slots that any alert needs are counted
     by (slot, dimension, segment) and then meet the alerts. ``value`` is the segment's metric in the
     slot, ``baseline`` its mean over the slots before. A segment must have a row in one of them.
+
+    Rows are dealt by slot and user before they are listed under each dimension, so that an event
+    moves once and each user's repeats meet in one task. Finished counts are dealt by segment, of
+    which even the busiest has one row a slot, and the alerts that share a slot meet them there.
     """
     feed = feed.where(F.col("time") < F.lit(slot_floor(as_of)))
     alerts = materialize(alerts_with_context(feed))
@@ -41,16 +45,18 @@ def alert_causes(feed: DataFrame, as_of, most: int = 5) -> DataFrame:
     needed = F.broadcast(alerts.select("metric", "ts", "rose", "change_of_all", F.explode(
         F.array_append("slots_before", F.col("ts"))).alias("slot")))
     slots = F.broadcast(needed.select("slot").distinct())
+    parts = 2 * max(feed.rdd.getNumPartitions(), 1)  # small parts, as each row dealt becomes five
     labels = [part for name, column in DIMENSIONS.items() for part in (
         F.lit(name), F.coalesce(F.col(column).cast("string"), F.lit("unknown")))]
     segments = (feed.withColumn("slot", slot_start("time")).join(slots, "slot", "left_semi")
+                .repartition(parts, "slot", "user_id")
                 .select("slot", "user_id", "action",
                         F.stack(F.lit(len(DIMENSIONS)), *labels).alias("dimension", "segment"))
                 .groupBy("slot", "dimension", "segment")
                 .agg(F.count_distinct("user_id").alias("users_feed"), views().alias("views"),
                      likes().alias("likes")))
     counted = F.coalesce(*[F.when(F.col("metric") == name, F.col(name)) for name in COUNTED])
-    sums = segments.join(needed, "slot").groupBy(
+    sums = segments.repartition(parts, "dimension", "segment").join(needed, "slot").groupBy(
         "metric", "ts", "dimension", "segment", "rose", "change_of_all").agg(
             F.sum(F.when(F.col("slot") == F.col("ts"), counted).otherwise(0)).alias("value"),
             F.sum(F.when(F.col("slot") < F.col("ts"), counted).otherwise(0)).alias("total_before"))

@@ -1,7 +1,9 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from pulseboard.plans import anomaly, causes
 from pulseboard.sources.tables import FEED_SCHEMA
@@ -73,6 +75,28 @@ def test_causes_name_the_users_who_left(spark):
     assert {(r.segment, r.share) for r in found if r.dimension == "os"} == {("unknown", 1.0)}
 
 
+def test_causes_count_repeats_and_rows_without_a_user(spark):
+    start = dt.datetime(2024, 6, 9, 0, 0, tzinfo=UTC)
+    feed = _views_feed(spark, [10, 11, 9, 10, 12, 10, 11, 30], start)
+    last = feed.where(F.col("time") == F.lit(start + dt.timedelta(minutes=15 * 7)))
+    on_ios = last.withColumn("os", F.lit("iOS"))
+    nobody = last.limit(5).withColumn("user_id", F.lit(None).cast("long"))
+    feed = feed.unionByName(on_ios).unionByName(on_ios).unionByName(nobody)
+    found = {(r.metric, r.dimension, r.segment): r.value
+             for r in causes.alert_causes(feed, start + dt.timedelta(hours=3)).collect()}
+    assert (found["views", "os", "iOS"], found["views", "os", "unknown"]) == (60, 35)
+    assert (found["users_feed", "os", "iOS"], found["users_feed", "os", "unknown"]) == (30, 30)
+    assert found["views", "user", "unknown"] == 5 and found["users_feed", "post", "1"] == 30
+    assert causes.alert_causes(feed.limit(0), start).collect() == []
+
+
+def test_causes_move_each_event_once(spark, sf_dir):
+    plan = causes.run_alert_causes(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    assert "slot, user_id" in dealt and "dimension, segment" in dealt
+    assert not [keys for keys in dealt if "segment" in keys and ("user_id" in keys or "metric" in keys)]
+
+
 def test_chart_ends_outside_its_bounds(spark, sf_dir):
     rows = anomaly.run_alert_chart(spark, sf_dir).collect()
     newest = {}
