@@ -3,9 +3,9 @@ their rows touch are recomputed and rewritten in the mart.
 
 Both event tables are streamed into one union stream; each micro-batch
 
-1. writes its rows into the raw store partitioned by (event_date, batch id) with dynamic
-   partition overwrite - a replayed batch replaces exactly its own partitions;
-2. collects the distinct days it touched (at most a few dates);
+1. writes its rows into the raw store in one pass, partitioned by (table, event_date, batch id)
+   with dynamic partition overwrite - a replayed batch replaces exactly its own partitions;
+2. takes the days it touched from the names of the folders it wrote;
 3. recomputes those days of the mart from the raw store, listing only the folders of those
    days, and overwrites just those mart partitions.
 
@@ -15,6 +15,10 @@ rows. Progress is the stream checkpoint, so a restart resumes after the last com
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,26 +41,15 @@ def union_stream(feed_stream: DataFrame, message_stream: DataFrame) -> DataFrame
     return _widen(feed_stream, "feed_actions").unionByName(_widen(message_stream, "message_actions"))
 
 
-def raw_path(store: str, table: str) -> str:
-    return f"{store}/raw/{table}"
-
-
 def mart_batch_sink(store: str, mart_target: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("event_date", utc_date("time")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows = rows.persist()
-        try:
-            for table, schema in (("feed_actions", FEED_SCHEMA), ("message_actions", MESSAGE_SCHEMA)):
-                part = rows.filter(F.col("_table") == table).select(
-                    *[f.name for f in schema.fields], "event_date", "batch_id")
-                # rebalanced by day: a batch adds a few files per day it touches to the store
-                (part.hint("rebalance", "event_date")
-                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                     .partitionBy("event_date", "batch_id").parquet(raw_path(store, table)))
-            days = [r.event_date for r in rows.select("event_date").distinct().collect() if r.event_date]
-        finally:
-            rows.unpersist()
+        # rebalanced by table and day: a batch adds a few files per day it touches to the store
+        (rows.hint("rebalance", "_table", "event_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_table", "event_date", "batch_id").parquet(f"{store}/raw"))
+        days = _days_written(spark, store, batch_id)
         if not days:
             return
         feed = _read_raw(spark, store, "feed_actions", FEED_SCHEMA, days)
@@ -66,18 +59,28 @@ def mart_batch_sink(store: str, mart_target: str):
     return handle
 
 
+def _days_written(spark: SparkSession, store: str, batch_id: int) -> list[dt.date]:
+    """Days of which the raw store has rows of batch ``batch_id``; no file is opened."""
+    written = _read_files(spark, f"{store}/raw/_table=*/event_date=*/batch_id={batch_id}", FEED_SCHEMA)
+    days = {d for path in written.inputFiles() for d in re.findall(r"/event_date=([\d-]+)/batch_id=", path)}
+    return sorted(map(dt.date.fromisoformat, days))
+
+
 def _read_raw(spark: SparkSession, store: str, table: str, schema, days) -> DataFrame:
     """Rows of ``days`` from the raw store; only those day folders are listed, not the whole
-    history."""
-    path = raw_path(store, table)
-    day_glob = f"{path}/event_date={{{','.join(sorted(d.isoformat() for d in days))}}}"
+    history. Older stores have folders named by the table alone, which are read too."""
+    names = ",".join(d.isoformat() for d in days)
+    return _read_files(spark, f"{store}/raw/{{_table={table},{table}}}/event_date={{{names}}}/batch_id=*", schema)
+
+
+def _read_files(spark: SparkSession, folders: str, schema) -> DataFrame:
+    """Rows in the folders that fit a pattern; none if there is no such folder."""
     try:
-        df = spark.read.option("basePath", path).parquet(day_glob)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.filter(F.col("event_date").isin(*days)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return spark.read.schema(schema).parquet(folders)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def daily_mart_incremental(feed_stream: DataFrame, message_stream: DataFrame, store: str,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pulseboard.plans import anomaly, app, cohorts, daily, experiments, feed, mart
 from pulseboard.sources import ingest as ing, sinks
 from pulseboard.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
+from pulseboard.streaming import mart as incremental
 from pulseboard.streaming.alerts import TRAILING
 
 UTC = dt.timezone.utc
@@ -145,3 +146,32 @@ def test_replaced_file_is_ingested_again(spark, events, tmp_path):
 
     assert run_over("old", event(1), event(2)) == [2, 2]
     assert run_over("new", event(2), event(3), event(4)) == [4, 4]
+
+
+def test_incremental_mart_reads_each_batch_once(spark, events, tmp_path, monkeypatch):
+    monkeypatch.delattr(type(spark.range(1)), "persist")  # nor does it hold a batch in memory
+    store, target, reads = str(tmp_path / "store"), str(tmp_path / "mart"), spark.sparkContext.accumulator(0)
+    message = lambda day, to: (1, to, dt.datetime(2024, 6, day, 5, tzinfo=UTC), "1", 20, "X", "Y", None, "ads", 0)
+    feeds = [events(event(1), event(1), event(2, None)), events(event(1, 2), event(3)), events()]
+    messages = [spark.createDataFrame(m, MESSAGE_SCHEMA) for m in ([message(1, 1), message(4, None)], [message(1, 2)], [])]
+    no_time = events(event(1)).withColumn("time", F.lit(None).cast("timestamp"))
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    def arrive(n):
+        both = incremental.union_stream(feeds[n].union(no_time) if n == 0 else feeds[n], messages[n])
+        batch = spark.createDataFrame(both.rdd.map(counted), both.schema, verifySchema=False)
+        incremental.mart_batch_sink(store, target)(batch, n)
+
+    arrive(0)
+    assert reads.value == 6
+    # as a store was laid out that had a folder for each table
+    for table, schema in (("feed_actions", FEED_SCHEMA), ("message_actions", MESSAGE_SCHEMA)):
+        shutil.move(str(tmp_path / f"store/raw/_table={table}"), str(tmp_path / f"store/raw/{table}"))
+    for n in (1, 1, 2):  # the second batch stops before it is recorded and comes again
+        arrive(n)
+    expected = mart.daily_mart_rows(feeds[0].union(feeds[1]), messages[0].union(messages[1]),
+                                    "2024-06-01", "2024-06-04")
+    assert rows(mart.read_mart(spark, target)) == rows(expected) != []
